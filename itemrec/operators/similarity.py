@@ -156,9 +156,12 @@ def half_similarities(
     ``stage``, when given, materialises those per-rating inputs once; both
     sides of the self-join then read the staged table.
     """
-    rows = similarity_inputs(ratings)
     if stage is not None:
-        rows = stage(rows, "similarity-inputs")
+        # The ratings feed the user means, the centring and the norms:
+        # staged once, they are resolved once.
+        rows = stage(similarity_inputs(stage(ratings, "ratings")), "similarity-inputs")
+    else:
+        rows = similarity_inputs(ratings)
     pairs = co_rating_rows(rows, ["centered", "norm"], block_rows)
     agg = pairs.groupBy("item_a", "item_b").agg(
         F.sum(F.col("centered_a") * F.col("centered_b")).alias("dot"),

@@ -52,7 +52,7 @@ def store_model(spark: SparkSession, lists: DataFrame, version: int, table: Cell
 
 def trained_through(table: CellTable) -> int | None:
     """The rating watermark of the newest training commit, if any."""
-    marks = [e["source"] for e in table.log() if (e["source"] or "").startswith(WATERMARK_TAG)]
+    marks = [e["source"] for e in table.log() if (e.get("source") or "").startswith(WATERMARK_TAG)]
     return int(marks[-1][len(WATERMARK_TAG):]) if marks else None
 
 

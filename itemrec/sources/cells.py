@@ -13,31 +13,22 @@ plain Parquet:
 * a ledger of the source batches (files) each commit holds, so an import
   can skip what is already committed when it is restarted or rerun.
 
-The log is a folder of one-line JSON files written through Spark, so it
-works on any file system Spark can write to. One writer per table at a
-time is assumed.
+The log is a folder of small JSON files, one per commit, read and written
+through Hadoop's FileSystem API, so it works on any file system Spark can
+write to; each entry is written under a temporary name and renamed into
+place. One writer per table at a time is assumed.
 """
 
 from __future__ import annotations
 
+import json
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("commit", T.LongType()),
-        T.StructField("kind", T.StringType()),
-        # Non-empty when the commit has a batch ledger.
-        T.StructField("batches", T.ArrayType(T.LongType())),
-        T.StructField("source", T.StringType()),
-        T.StructField("committed_at_ms", T.LongType()),
-    ]
-)
-
-
 class CellTable:
     """A versioned table at ``path`` holding rows of ``schema``."""
 
@@ -53,15 +44,40 @@ class CellTable:
     def _data_path(self, commit: int) -> str:
         return f"{self.path}/data/commit={commit}"
 
-    def log(self) -> list:
+    def _fs(self, path: str):
+        jvm = self.spark._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration()), hadoop_path
+
+    def log(self) -> list[dict]:
         """The commit entries, oldest first (small metadata, read to the driver)."""
+        fs, folder = self._fs(self._log_path())
+        if not fs.exists(folder):
+            return []
+        io = self.spark._jvm.org.apache.commons.io.IOUtils
+        entries = []
+        for status in fs.listStatus(folder):
+            if not status.getPath().getName().endswith(".json"):
+                continue
+            stream = fs.open(status.getPath())
+            try:
+                entries.append(json.loads(io.toString(stream, "UTF-8")))
+            finally:
+                stream.close()
+        return sorted(entries, key=lambda e: e["commit"])
+
+    def _write_entry(self, entry: dict) -> None:
+        fs, _ = self._fs(self._log_path())
+        jvm = self.spark._jvm
+        final = jvm.org.apache.hadoop.fs.Path(f"{self._log_path()}/{entry['commit']:020d}.json")
+        temp = jvm.org.apache.hadoop.fs.Path(f"{self._log_path()}/.{uuid.uuid4().hex}.tmp")
+        out = fs.create(temp, False)
         try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(self._log_path()).collect()
-        except Exception as err:  # a table without commits has no log folder
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        return sorted(rows, key=lambda r: r["commit"])
+            out.write(bytearray(json.dumps(entry).encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.rename(temp, final):
+            raise RuntimeError(f"commit {entry['commit']} of {self.path} already exists")
 
     def _live_commits(self, log: list) -> list[int]:
         live: list[int] = []
@@ -78,20 +94,22 @@ class CellTable:
         """``batch_id`` of every source batch held by a logged commit, read
         from the per-commit ledgers (a replace keeps earlier imports
         counted: their files stay imported)."""
-        paths = [self._ledger_path(e["commit"]) for e in self.log() if e["batches"]]
+        paths = [self._ledger_path(e["commit"]) for e in self.log() if e["has_ledger"]]
         if not paths:
-            return self.spark.createDataFrame([], "batch_id long")
+            return self.spark.range(0).select(F.col("id").alias("batch_id"))
         return self.spark.read.schema("batch_id long").parquet(*paths)
 
     def has_source(self, source: str) -> bool:
-        return any(e["source"] == source for e in self.log())
+        return any(e.get("source") == source for e in self.log())
 
     # -- read and write ----------------------------------------------------
     def read(self) -> DataFrame:
         """All rows of the live commits."""
         live = self._live_commits(self.log())
         if not live:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.range(0).select(
+                *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+            )
         paths = [self._data_path(c) for c in live]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
@@ -109,10 +127,14 @@ class CellTable:
             ).parquet(self._ledger_path(commit))
         # The log entry is the commit point: until it lands, readers and
         # the ledger ignore the folders written above.
-        entry = [(commit, kind, [1] if batch_col is not None else None, source,
-                  int(time.time() * 1000))]
-        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").json(
-            self._log_path()
+        self._write_entry(
+            {
+                "commit": commit,
+                "kind": kind,
+                "has_ledger": batch_col is not None,
+                "source": source,
+                "committed_at_ms": int(time.time() * 1000),
+            }
         )
         return commit
 

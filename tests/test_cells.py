@@ -49,3 +49,15 @@ def test_ledger_and_uncommitted_folders(spark):
     table.replace(rows.where(F.col("batch_id") == 8))
     assert table.read().count() == 1
     assert sorted(r[0] for r in table.committed_batches().collect()) == [7, 8]
+
+
+def test_replayed_epoch_writes_once(spark):
+    from itemrec.streaming.sinks import once_per_epoch
+
+    table = CellTable(spark, new_work_dir(spark, "cells"), schemas.MODEL_CELLS)
+    sink = once_per_epoch(table, "q", lambda batch, tag: table.append(batch, source=tag))
+    batch = model_df(spark, {1: [(2, 0.5)]})
+    sink(batch, 0)
+    sink(batch, 0)
+    sink(batch, 1)
+    assert table.read().count() == 2

@@ -222,3 +222,32 @@ def pair_fanout(ratings: DataFrame) -> DataFrame:
         F.max("p").alias("max_user_pairs"),
         F.min_by("user_id", F.struct(-F.col("p"), F.col("user_id"))).alias("heaviest_user_id"),
     )
+
+
+def list_drift(stored_entries: DataFrame, fresh_entries: DataFrame) -> DataFrame:
+    """Per item with a stored or a fresh list: sizes of both neighbour sets,
+    how many neighbours they share, and their Jaccard overlap (1.0 when both
+    sets are equal, 0.0 when disjoint or one side is missing)."""
+    stored = stored_entries.select("item_id", "neighbor_id").distinct().withColumn("_s", F.lit(1))
+    fresh = fresh_entries.select("item_id", "neighbor_id").distinct().withColumn("_f", F.lit(1))
+    both = stored.join(fresh, ["item_id", "neighbor_id"], "full")
+    per_item = both.groupBy("item_id").agg(
+        F.count("_s").alias("n_stored"),
+        F.count("_f").alias("n_fresh"),
+        F.count(F.when(F.col("_s").isNotNull() & F.col("_f").isNotNull(), 1)).alias("n_common"),
+    )
+    union = F.col("n_stored") + F.col("n_fresh") - F.col("n_common")
+    return per_item.select(
+        "item_id", "n_stored", "n_fresh", "n_common", F.round(F.col("n_common") / union, 9).alias("jaccard")
+    )
+
+
+def in_degree(entries: DataFrame) -> DataFrame:
+    """Per neighbour id named by a current list: how many lists name it, and
+    the mean and largest similarity they give it (hubs of the model)."""
+    links = entries.groupBy("item_id", "neighbor_id").agg(F.max("similarity").alias("similarity"))
+    return links.groupBy("neighbor_id").agg(
+        F.count(F.lit(1)).alias("n_lists"),
+        F.round(F.avg("similarity"), 9).alias("mean_similarity"),
+        F.max("similarity").alias("max_similarity"),
+    )

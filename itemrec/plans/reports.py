@@ -98,3 +98,20 @@ def pair_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.pair_fanout(common.ratings(spark, tables_dir))
 
 
+
+
+def model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far a retrain would move each movie's list: the stored current
+    list against a freshly trained one, by shared neighbours."""
+    from itemrec.operators import similarity as sim
+
+    fresh = common.stage(
+        spark, sim.train_neighbor_lists(common.ratings(spark, tables_dir), stage=common.stager(spark)), "fresh"
+    )
+    return q.list_drift(common.entries(spark, tables_dir), model_entries(fresh))
+
+
+def neighbor_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many current lists name each movie: the hubs that crowd
+    recommendations."""
+    return q.in_degree(common.entries(spark, tables_dir))

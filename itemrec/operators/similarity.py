@@ -34,7 +34,7 @@ Stage = Callable[[DataFrame, str], DataFrame]
 
 # Largest number of one user's items that share a join key when pairs are
 # formed; heavier users are split into several blocks.
-DEFAULT_BLOCK_ROWS = 1024
+DEFAULT_BLOCK_ROWS = 256
 
 
 def user_means(ratings: DataFrame) -> DataFrame:

@@ -39,3 +39,9 @@ def pack_triples(triples: DataFrame) -> DataFrame:
 def model_for_items(model: DataFrame, items: DataFrame) -> DataFrame:
     """Lists of the items that occur in ``items.item_id``."""
     return model.join(items.select("item_id"), "item_id", "left_semi")
+
+
+def explode_model(model: DataFrame) -> DataFrame:
+    """Neighbour arrays as (item_id, neighbor_id, similarity) triples; the
+    inner ``item_id`` of an entry becomes ``neighbor_id``."""
+    return model_entries(model).select("item_id", "neighbor_id", "similarity")

@@ -14,6 +14,19 @@ from itemrec.functions import round9, score_text
 from itemrec.schemas import PREDICTION_NEIGHBORS
 
 
+def requested_neighbors(entries: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(user_id, item_id, neighbor_id, similarity) for exactly the requested
+    pairs; a pair asked for twice is worked once."""
+    return pairs.select("user_id", "item_id").distinct().join(
+        entries.select("item_id", "neighbor_id", "similarity"), "item_id"
+    )
+
+
+def format_scores(df: DataFrame) -> DataFrame:
+    """Adds ``score_str``: the score with four decimals, halves up."""
+    return df.withColumn("score_str", score_text("score"))
+
+
 def rated_neighbors(requests: DataFrame, entries: DataFrame, ratings: DataFrame) -> DataFrame:
     """(user_id, item_id, neighbor_id, similarity, rating): the entries of each
     requested item's list that the user rated, with that rating.
@@ -29,7 +42,7 @@ def rated_neighbors(requests: DataFrame, entries: DataFrame, ratings: DataFrame)
     )
 
 
-def top_k_rated(rated: DataFrame, k: int = PREDICTION_NEIGHBORS) -> DataFrame:
+def top_k_rated_neighbors(rated: DataFrame, k: int = PREDICTION_NEIGHBORS) -> DataFrame:
     """The k most similar rated neighbours per (user, item), with ``rank``."""
     order = Window.partitionBy("user_id", "item_id").orderBy(
         F.desc("similarity"), F.desc("neighbor_id")
@@ -72,7 +85,7 @@ def predict(
     """
     wanted = requests.select("user_id", "item_id").distinct()
     wanted = wanted.join(titles.select("item_id"), "item_id", "left_semi")
-    scores = weighted_scores(top_k_rated(rated_neighbors(wanted, entries, ratings), k))
+    scores = weighted_scores(top_k_rated_neighbors(rated_neighbors(wanted, entries, ratings), k))
     return attach_titles(scores, titles).select(
         "user_id", "item_id", "score", score_text("score").alias("score_str"), "title"
     )
@@ -89,7 +102,7 @@ def explain_scores(
     rank, neighbor_id, similarity, rating)."""
     wanted = requests.select("user_id", "item_id").distinct()
     wanted = wanted.join(titles.select("item_id"), "item_id", "left_semi")
-    top = top_k_rated(rated_neighbors(wanted, entries, ratings), k)
+    top = top_k_rated_neighbors(rated_neighbors(wanted, entries, ratings), k)
     scored = weighted_scores(top).select("user_id", "item_id")
     return top.join(scored, ["user_id", "item_id"], "left_semi").select(
         "user_id", "item_id", "rank", "neighbor_id", "similarity", "rating"
@@ -106,4 +119,4 @@ def predict_all(entries: DataFrame, ratings: DataFrame, k: int = PREDICTION_NEIG
     rated = ratings.select("user_id", F.col("item_id").alias("neighbor_id"), "rating").join(
         entries.select("item_id", "neighbor_id", "similarity"), "neighbor_id"
     )
-    return weighted_scores(top_k_rated(rated, k))
+    return weighted_scores(top_k_rated_neighbors(rated, k))

@@ -215,10 +215,10 @@ def holdout_error(train: DataFrame, test: DataFrame, lists: DataFrame, k: int) -
     """n_test, n_predicted, rmse and mae of predicting ``test`` ratings from
     the ``train`` ratings with the model ``lists``."""
     from itemrec.operators.model import model_entries
-    from itemrec.operators.scoring import rated_neighbors, top_k_rated, weighted_scores
+    from itemrec.operators.scoring import rated_neighbors, top_k_rated_neighbors, weighted_scores
 
     requests = test.select("user_id", "item_id")
-    preds = weighted_scores(top_k_rated(rated_neighbors(requests, model_entries(lists), train), k))
+    preds = weighted_scores(top_k_rated_neighbors(rated_neighbors(requests, model_entries(lists), train), k))
     err = test.join(preds, ["user_id", "item_id"], "left").select(
         (F.col("rating") - F.col("score")).alias("e")
     )

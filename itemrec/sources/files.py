@@ -45,3 +45,36 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
 def read_delivered_title_files(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the ``title_lines`` shape for the title files at ``path``."""
     return read_delivered_files(spark, path).drop("file_path")
+
+
+def _fail_on_bad_lines(checked: DataFrame, what: str) -> DataFrame:
+    bad = checked.where(~F.col("valid")).select("file_path", "line_no", "line").limit(1).collect()
+    if bad:
+        b = bad[0]
+        raise ValueError(f"bad {what} line {b['line_no']} of {b['file_path']}: {b['line']!r}")
+    return checked
+
+
+def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Strictly read headerless ``user,movie,rating`` files as (user_id,
+    item_id, rating); any bad line (header, empty or non-numeric field, NaN,
+    infinity) fails the read, naming the first one found."""
+    from itemrec.functions import parse_rating_line
+
+    lines = read_delivered_files(spark, path)
+    checked = lines.select("file_path", "line_no", "line", parse_rating_line("line").alias("p")).select(
+        "file_path", "line_no", "line", "p.*"
+    )
+    return _fail_on_bad_lines(checked, "ratings").select("user_id", "item_id", "rating")
+
+
+def read_titles_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Strictly read headerless ``movie,title`` CSV files as (item_id, title);
+    any bad line fails the read."""
+    from itemrec.functions import parse_title_line
+
+    lines = read_delivered_files(spark, path)
+    checked = lines.select("file_path", "line_no", "line", parse_title_line("line").alias("p")).select(
+        "file_path", "line_no", "line", "p.*"
+    )
+    return _fail_on_bad_lines(checked, "titles").select("item_id", "title")

@@ -48,9 +48,11 @@ def ratings_as_of(spark: SparkSession, tables_dir: str, as_of_version: int = AS_
 
 
 def ratings_for_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current ratings of every user who appears in the score requests."""
+    """Current ratings of every user who appears in the score requests. The
+    user filter runs on the raw cells, before versions are resolved."""
     users = read_table(spark, tables_dir, "score_requests").select("user_id")
-    return rating_ops.ratings_for_users(common.ratings(spark, tables_dir), users)
+    cells = rating_ops.ratings_for_users(read_table(spark, tables_dir, "rating_cells"), users)
+    return versions.current_ratings(cells).select("user_id", "item_id", "rating")
 
 
 def model_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 import pytest
 
-from itemrec.plans import reading, serving, training
+from itemrec.plans import reading, serving
 
 
 def _plan(df):

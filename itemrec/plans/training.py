@@ -7,14 +7,18 @@ plan is not run twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from itemrec import schemas
 from itemrec.operators import similarity as sim
-from itemrec.operators.versions import current_model, current_ratings
+from itemrec.operators.model import model_entries
+from itemrec.operators.recommend import cart_items, recommend
+from itemrec.operators.scoring import predict, rated_neighbors, top_k_rated_neighbors, weighted_scores
+from itemrec.operators.versions import compact_ratings, current_model, current_ratings
 from itemrec.plans import common
-from itemrec.schemas import MODEL_SIZE
+from itemrec.plans.importing import import_rating_lines, ratings_import_table
+from itemrec.schemas import MODEL_SIZE, PREDICTION_NEIGHBORS
 from itemrec.session import new_work_dir
 from itemrec.sources.cells import CellTable
 from itemrec.sources.tables import read_table
@@ -97,8 +101,6 @@ def cap_user_ratings(cells_current: DataFrame, cap: int = USER_RATING_CAP) -> Da
     """Per user, the ``cap`` ratings with the greatest version, ties to the
     larger item id. The group limit runs before the shuffle, so a user who
     rates everything sends at most ``cap`` rows per task."""
-    from pyspark.sql import Window
-
     order = Window.partitionBy("user_id").orderBy(F.desc("version"), F.desc("item_id"))
     return (
         cells_current.withColumn("_n", F.row_number().over(order))
@@ -140,8 +142,6 @@ def sampled_train_model(spark: SparkSession, tables_dir: str, fraction: float =
 def daily_refresh(spark: SparkSession, tables_dir: str, version: int = NEW_MODEL_VERSION) -> DataFrame:
     """The full import-to-model run: import the new ratings files, retrain
     from all current ratings and upsert the new lists at ``version``."""
-    from itemrec.plans.importing import import_rating_lines, ratings_import_table
-
     ratings_table = CellTable(spark, new_work_dir(spark, "ratings"), schemas.RATING_CELLS)
     ratings_table.append(read_table(spark, tables_dir, "rating_cells"))
     imported = ratings_import_table(spark)
@@ -214,9 +214,6 @@ HOLDOUT_CUTOFF = 1370044800000
 def holdout_error(train: DataFrame, test: DataFrame, lists: DataFrame, k: int) -> DataFrame:
     """n_test, n_predicted, rmse and mae of predicting ``test`` ratings from
     the ``train`` ratings with the model ``lists``."""
-    from itemrec.operators.model import model_entries
-    from itemrec.operators.scoring import rated_neighbors, top_k_rated_neighbors, weighted_scores
-
     requests = test.select("user_id", "item_id")
     preds = weighted_scores(top_k_rated_neighbors(rated_neighbors(requests, model_entries(lists), train), k))
     err = test.join(preds, ["user_id", "item_id"], "left").select(
@@ -233,8 +230,6 @@ def holdout_error(train: DataFrame, test: DataFrame, lists: DataFrame, k: int) -
 def holdout_evaluation(spark: SparkSession, tables_dir: str, cutoff: int = HOLDOUT_CUTOFF) -> DataFrame:
     """Train on ratings written before ``cutoff`` and measure the error of
     predicting the current ratings written after it."""
-    from itemrec.schemas import PREDICTION_NEIGHBORS
-
     cells = read_table(spark, tables_dir, "rating_cells")
     train = current_ratings(cells.where(F.col("version") < F.lit(cutoff))).select("user_id", "item_id", "rating")
     train = common.stage(spark, train, "holdout-train")
@@ -245,9 +240,6 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str, cutoff: int = HOLDO
 
 def train_and_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a fresh model and predict every requested rating with it."""
-    from itemrec.operators.model import model_entries
-    from itemrec.operators.scoring import predict
-
     ratings = common.stage(spark, common.ratings(spark, tables_dir), "ratings")
     lists = sim.train_neighbor_lists(ratings, stage=common.stager(spark))
     table = store_model(spark, lists, common.now_millis(), mode="overwrite")
@@ -257,9 +249,6 @@ def train_and_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_and_recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a fresh model and recommend movies for every cart with it."""
-    from itemrec.operators.model import model_entries
-    from itemrec.operators.recommend import cart_items, recommend
-
     lists = sim.train_neighbor_lists(common.ratings(spark, tables_dir), stage=common.stager(spark))
     table = store_model(spark, lists, common.now_millis(), mode="overwrite")
     carts = cart_items(read_table(spark, tables_dir, "cart_lines"))
@@ -270,8 +259,6 @@ def compact_rating_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the ratings table keeping only each cell's current row (the
     greatest version, the greater rating on a tie, then the earliest
     arrival); written beside the old files and swapped in atomically."""
-    from itemrec.operators.versions import compact_ratings
-
     table = CellTable(spark, new_work_dir(spark, "ratings"), schemas.RATING_CELLS)
     table.append(read_table(spark, tables_dir, "rating_cells"))
     table.replace(compact_ratings(table.read()))

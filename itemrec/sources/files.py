@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itemrec.functions import parse_rating_line, parse_title_line
+
 
 def _utc_ntz(ts):
     epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
@@ -59,8 +61,6 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Strictly read headerless ``user,movie,rating`` files as (user_id,
     item_id, rating); any bad line (header, empty or non-numeric field, NaN,
     infinity) fails the read, naming the first one found."""
-    from itemrec.functions import parse_rating_line
-
     lines = read_delivered_files(spark, path)
     checked = lines.select("file_path", "line_no", "line", parse_rating_line("line").alias("p")).select(
         "file_path", "line_no", "line", "p.*"
@@ -71,8 +71,6 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_titles_csv(spark: SparkSession, path: str) -> DataFrame:
     """Strictly read headerless ``movie,title`` CSV files as (item_id, title);
     any bad line fails the read."""
-    from itemrec.functions import parse_title_line
-
     lines = read_delivered_files(spark, path)
     checked = lines.select("file_path", "line_no", "line", parse_title_line("line").alias("p")).select(
         "file_path", "line_no", "line", "p.*"

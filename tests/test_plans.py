@@ -9,14 +9,16 @@ def _plan(df):
 
 @pytest.mark.parametrize(
     "job",
-    [reading.adjusted_cosine_all, reading.top_m_neighbors, serving.cart_scores, serving.score_explanations,
-     serving.predict_all_pairs, serving.unscored_requests],
+    [reading.adjusted_cosine_all, reading.top_m_neighbors, reading.user_means, reading.item_norms,
+     serving.cart_scores, serving.score_explanations, serving.predict_all_pairs, serving.unscored_requests,
+     serving.top_n_for_carts, serving.top_n_for_users, serving.item_neighbors_with_titles],
 )
 def test_no_cartesian_or_python(spark, small_tables, job):
     plan = _plan(job(spark, small_tables))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "SinglePartition" not in plan
 
 
 def test_top_m_is_limited_before_the_shuffle(spark, small_tables):

@@ -51,3 +51,11 @@ def test_sampled_model_is_a_model(spark, small_tables):
     for r in rows:
         sims = [e["similarity"] for e in r["top_items"]]
         assert 1 <= len(sims) <= 50 and all(0 < s <= 1 for s in sims) and sims == sorted(sims, reverse=True)
+
+
+def test_lsh_beats_chance_against_exact_lists(spark, medium_tables):
+    lsh = estimates.approx_similarity_lsh(spark, medium_tables).select("item_id", "neighbor_id")
+    exact = reading.top_m_neighbors(spark, medium_tables).select("item_id", "neighbor_id")
+    hits = lsh.join(exact, ["item_id", "neighbor_id"]).count()
+    chance = exact.count() / reading.adjusted_cosine_all(spark, medium_tables).count()
+    assert hits / lsh.count() >= 2 * chance

@@ -248,6 +248,20 @@ def near_duplicates(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     )
 
 
+def without_near_duplicates(docs: DataFrame, min_percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` with one document of each group, that with the
+    smallest doc_id. Of rows that repeat a doc_id and text one stays; rows
+    without doc_id all stay."""
+    groups = stage(docs.sparkSession, near_duplicates(docs, min_percent).select("doc_id", "kept"), "groups")
+    out = groups.where("not kept").select("doc_id")
+    repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    left = docs.join(out, "doc_id", "left_anti").select(*docs.columns)
+    if repeated.isEmpty():
+        return left
+    single = left.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    return single.union(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns))
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))

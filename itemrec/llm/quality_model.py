@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from itemrec.llm.labels import is_held_out, training_labels
 from itemrec.llm.text_arrays import find_words, hash_words, sum_rows, text_blocks
-from itemrec.session import stage
 
 #: Documents of each label to learn from.
 CLASS_DOCUMENTS = 10_000
@@ -161,37 +160,43 @@ def fit_additive_model(features: np.ndarray, labels: np.ndarray) -> AdditiveMode
     return model._replace(terms=model.terms + pairs, tables=model.tables + tables)
 
 
-def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        columns = [pa.array(x) for x in measure_texts(batch.column("text")).T]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", *FEATURES])
+def fit_quality_model(docs: DataFrame, labels: DataFrame, class_documents: int = CLASS_DOCUMENTS) -> AdditiveModel | None:
+    """Learns from at most ``class_documents`` labelled texts of each label,
+    none of them held out; None if a label has no text."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = [pa.array(x) for x in measure_texts(batch.column("text")).T]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), *features], names=["label", *FEATURES])
+
+    # Bounded by class_documents, so small enough for every task and the driver.
+    drawn = docs.select("doc_id", "text").join(F.broadcast(training_labels(labels, "quality", class_documents)), "doc_id")
+    schema = ", ".join(["label int", *(f"{name} double" for name in FEATURES)])
+    sample = drawn.select("label", "text").mapInArrow(measure, schema).toPandas().sort_values(["label", *FEATURES])
+    if sample["label"].nunique() < 2:
+        return None
+    return fit_additive_model(sample[FEATURES].to_numpy(), sample["label"].to_numpy())
+
+
+def _scores(model: AdditiveModel | None, column: pa.Array) -> np.ndarray:
+    return model.score(measure_texts(column)) if model else np.full(len(column), 0.5)
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, class_documents: int = CLASS_DOCUMENTS) -> DataFrame:
     """Rows (doc_id, held_out, score, predicted) for every row of ``docs``.
 
-    ``labels`` (doc_id, quality) says which documents to learn from: at most
-    ``class_documents`` of each label, none of them held out. Null and empty
-    texts have 0 in every feature and are scored by that. If a label has no
-    text, nothing can be learnt and every score is 0.5. A row without doc_id
-    is scored too and counts as not held out."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = ", ".join(["doc_id long", *(f"{name} double" for name in FEATURES)])
-    measured = stage(docs.sparkSession, texts.mapInArrow(_measure_batches, schema), "features")
-    # Bounded by class_documents, so small enough for every task and the driver.
-    sample = measured.join(F.broadcast(training_labels(labels, "quality", class_documents)), "doc_id").toPandas()
-    model = None
-    if sample["label"].nunique() == 2:
-        sample = sample.sort_values(["doc_id", *FEATURES])
-        model = fit_additive_model(sample[FEATURES].to_numpy(), sample["label"].to_numpy())
+    ``labels`` (doc_id, quality) says what to learn. Null and empty texts
+    have 0 in every feature and are scored by that. If a label has no text,
+    nothing can be learnt and every score is 0.5. A row without doc_id is
+    scored too and counts as not held out."""
+    model = fit_quality_model(docs, labels, class_documents)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = np.column_stack([batch.column(name).to_numpy() for name in FEATURES])
-            scores = model.score(features) if model else np.full(batch.num_rows, 0.5)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_scores(model, batch.column("text")))], names=["doc_id", "score"])
 
-    return measured.mapInArrow(score, "doc_id long, score double").select(
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts.mapInArrow(score, "doc_id long, score double").select(
         "doc_id",
         F.coalesce(is_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
         "score",
@@ -199,6 +204,17 @@ def quality_scores(docs: DataFrame, labels: DataFrame, class_documents: int = CL
     )
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, class_documents: int = CLASS_DOCUMENTS) -> DataFrame:
+    """The rows of ``docs`` with a score of at least 0.5, with their columns."""
+    model = fit_quality_model(docs, labels, class_documents)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(model, batch.column("text")) >= THRESHOLD))
+
+    return docs.mapInArrow(choose, docs.schema)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is good training text."""
     return quality_scores(spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.read.parquet(f"{tables_dir}/labels.parquet"))

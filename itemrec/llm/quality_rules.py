@@ -122,7 +122,11 @@ def passing_documents(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFra
     columns. Each rule sees only what the cheaper ones before it left."""
     columns = docs.columns
     for name in order_rules(docs, rules):
-        docs = measure_documents(docs, _measures_of(rules[name])).where(~F.coalesce(F.expr(rules[name]), F.lit(False))).select(*columns)
+        # Spark would write the measures out inside a filter that it can push
+        # below them, and count words again for every word. It moves no filter
+        # past a row number that the filter uses.
+        measured = measure_documents(docs, _measures_of(rules[name])).withColumn("_row", F.monotonically_increasing_id())
+        docs = measured.where((F.col("_row") >= 0) & ~F.coalesce(F.expr(rules[name]), F.lit(False))).select(*columns)
     return docs
 
 

@@ -125,10 +125,9 @@ def untitled_neighbors(entries: DataFrame, title_cells: DataFrame) -> DataFrame:
     )
 
 
-def model_list_problems(model_cells: DataFrame, model_size: int = MODEL_SIZE) -> DataFrame:
-    """One row per (item_id, version, problem) over every stored list, all
-    versions: empty, too_long, null_entry, out_of_range, self,
-    repeated_neighbor, unsorted."""
+def flag_model_lists(model_cells: DataFrame, model_size: int = MODEL_SIZE) -> DataFrame:
+    """Every stored list with the array ``problems``: empty, too_long,
+    null_entry, out_of_range, self, repeated_neighbor, unsorted."""
     items = F.col("top_items")
     sims = F.filter(F.transform(items, lambda e: e["similarity"]), lambda s: s.isNotNull())
     ids = F.filter(F.transform(items, lambda e: e["item_id"]), lambda i: i.isNotNull())
@@ -146,12 +145,13 @@ def model_list_problems(model_cells: DataFrame, model_size: int = MODEL_SIZE) ->
         ("repeated_neighbor", F.size(F.array_distinct(ids)) < F.size(ids)),
         ("unsorted", rising),
     ]
-    found = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
-    return (
-        model_cells.select("item_id", "version", F.explode(found).alias("problem"))
-        .where(F.col("problem").isNotNull())
-        .distinct()
-    )
+    found = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
+    return model_cells.withColumn("problems", found)
+
+
+def model_list_problems(flagged: DataFrame) -> DataFrame:
+    """One row per (item_id, version, problem) of the flagged lists."""
+    return flagged.select("item_id", "version", F.explode("problems").alias("problem")).distinct()
 
 
 def items_without_lists(titles: DataFrame, model_cells: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ and after training and serving."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from itemrec.operators import quality as q
 from itemrec.operators import similarity as sim
@@ -67,13 +68,11 @@ def untitled_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_model_lists(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Every stored list checked for broken shapes; rows with a problem are
     written to a quarantine folder."""
-    cells = read_table(spark, tables_dir, "model_cells")
-    problems = q.model_list_problems(cells)
-    bad = problems.select("item_id", "version").distinct()
-    cells.join(bad, ["item_id", "version"], "left_semi").write.parquet(
+    flagged = q.flag_model_lists(read_table(spark, tables_dir, "model_cells"))
+    flagged.where(F.size("problems") > 0).drop("problems").write.parquet(
         quarantine or new_work_dir(spark, "model-quarantine")
     )
-    return problems
+    return q.model_list_problems(flagged)
 
 
 def items_without_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:

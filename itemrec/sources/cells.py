@@ -41,8 +41,8 @@ class CellTable:
     def _log_path(self) -> str:
         return f"{self.path}/_log"
 
-    def _data_path(self, commit: int) -> str:
-        return f"{self.path}/data/commit={commit}"
+    def _data_path(self, folder: str) -> str:
+        return f"{self.path}/data/commit={folder}"
 
     def _fs(self, path: str):
         jvm = self.spark._jvm
@@ -79,22 +79,22 @@ class CellTable:
         if not fs.rename(temp, final):
             raise RuntimeError(f"commit {entry['commit']} of {self.path} already exists")
 
-    def _live_commits(self, log: list) -> list[int]:
-        live: list[int] = []
+    def _live_folders(self, log: list) -> list[str]:
+        live: list[str] = []
         for entry in log:
             if entry["kind"] == "replace":
                 live = []
-            live.append(entry["commit"])
+            live.append(entry["folder"])
         return live
 
-    def _ledger_path(self, commit: int) -> str:
-        return f"{self.path}/ledger/commit={commit}"
+    def _ledger_path(self, folder: str) -> str:
+        return f"{self.path}/ledger/commit={folder}"
 
     def committed_batches(self) -> DataFrame:
         """``batch_id`` of every source batch held by a logged commit, read
         from the per-commit ledgers (a replace keeps earlier imports
         counted: their files stay imported)."""
-        paths = [self._ledger_path(e["commit"]) for e in self.log() if e["has_ledger"]]
+        paths = [self._ledger_path(e["folder"]) for e in self.log() if e["has_ledger"]]
         if not paths:
             return self.spark.range(0).select(F.col("id").alias("batch_id"))
         return self.spark.read.schema("batch_id long").parquet(*paths)
@@ -105,7 +105,7 @@ class CellTable:
     # -- read and write ----------------------------------------------------
     def read(self) -> DataFrame:
         """All rows of the live commits."""
-        live = self._live_commits(self.log())
+        live = self._live_folders(self.log())
         if not live:
             return self.spark.range(0).select(
                 *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields]
@@ -116,20 +116,20 @@ class CellTable:
     def _commit(self, df: DataFrame, kind: str, batch_col: str | None, source) -> int:
         log = self.log()
         commit = (log[-1]["commit"] + 1) if log else 0
-        data = self._data_path(commit)
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
-            "overwrite"
-        ).parquet(data)
+        # A folder of its own for each attempt: writers that meet at one commit
+        # number can't overwrite each other, and the log names the one that won.
+        folder = f"{commit}-{uuid.uuid4().hex[:12]}"
+        data = self._data_path(folder)
+        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(data)
         if batch_col is not None:
             written = self.spark.read.schema(self.schema).parquet(data)
-            written.select(F.col(batch_col).alias("batch_id")).distinct().write.mode(
-                "overwrite"
-            ).parquet(self._ledger_path(commit))
+            written.select(F.col(batch_col).alias("batch_id")).distinct().write.parquet(self._ledger_path(folder))
         # The log entry is the commit point: until it lands, readers and
         # the ledger ignore the folders written above.
         self._write_entry(
             {
                 "commit": commit,
+                "folder": folder,
                 "kind": kind,
                 "has_ledger": batch_col is not None,
                 "source": source,

@@ -28,7 +28,7 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         _utc_ntz(F.col("_metadata.file_modification_time")).alias("arrived_at"),
-        F.regexp_replace("value", "\r?\n$", "").alias("body"),
+        F.regexp_replace("value", r"\r?\n\z", "").alias("body"),
         (F.length("value") == 0).alias("empty"),
     )
     lines = files.where(~F.col("empty")).withColumn("batch_id", F.xxhash64("file_path", "arrived_at")).select(

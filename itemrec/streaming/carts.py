@@ -46,7 +46,7 @@ def cart_scores_stream(cart_lines: DataFrame, entries: DataFrame, table: CellTab
         epoch = int(tag.rsplit(":", 1)[1])
         table.append(batch.withColumn("version", F.lit(epoch).cast("long")), source=tag)
 
-    sink = once_per_epoch(table, name, write)
+    sink = once_per_epoch(table, f"{name}@{checkpoint}", write)
     writer = scores.writeStream.outputMode("update").foreachBatch(sink).option(
         "checkpointLocation", checkpoint
     ).queryName(name)

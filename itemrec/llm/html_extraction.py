@@ -137,12 +137,13 @@ def main_text(nodes: list[Node], template: set[tuple[str, str]]) -> str:
     """The page's slots joined: each block with single spaces, blocks apart
     by an empty line."""
     has_article = any(node.article and not node.aside for node in nodes)
-    blocks: dict[int, list[str]] = defaultdict(list)
+    blocks: dict[int, list[Node]] = defaultdict(list)
     for node in nodes:
         if node.text is not None and not node.aside and (node.article or not has_article):
-            if (node.path, node.text) not in template:
-                blocks[node.block].append(html.unescape(node.text))
-    texts = (" ".join("".join(parts).split()) for parts in blocks.values())
+            blocks[node.block].append(node)
+    # A block with any text of its own is a slot, and is kept whole.
+    slots = (block for block in blocks.values() if any(n.text.strip() and (n.path, n.text) not in template for n in block))
+    texts = (" ".join(html.unescape("".join(node.text for node in block)).split()) for block in slots)
     return "\n\n".join(filter(None, texts))
 
 

@@ -135,7 +135,8 @@ def judge_documents(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame
     n_repeat_words, base_failed, kept), one for each row of ``docs``. A null
     or empty text has 0 in every count and fails the base rules."""
     cascade = [~F.coalesce(F.expr(rules[name]), F.lit(False)) for name in order_rules(docs, rules) if name not in BASE_RULES]
-    measured = measure_documents(docs.select("doc_id", "text"))
+    # Stored, so that no filter on the result moves below the counts.
+    measured = stage(docs.sparkSession, measure_documents(docs.select("doc_id", "text")).drop("text"), "measures")
     base_failed = reduce(Column.__or__, [F.expr(rules[name]) for name in BASE_RULES])
     return measured.withColumn("base_failed", base_failed).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

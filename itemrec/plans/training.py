@@ -181,11 +181,11 @@ def touched_items(ratings_cells: DataFrame, ratings: DataFrame, since_version: i
 def refresh_model(spark: SparkSession, cells: DataFrame, table: CellTable, version: int) -> CellTable:
     """Bring the model ``table`` up to date with the rating ``cells``.
 
-    When the table records the rating watermark it was trained through,
-    only the items that newer cells can reach are retrained; without one
-    (lists imported from elsewhere) every list is stale and all are
-    retrained. Only lists that differ from the stored current list are
-    appended, at ``version``, with the new watermark.
+    All lists are trained. When the table records the rating version it was
+    trained through, only lists that newer cells can reach are considered;
+    cells that arrive late with an older version wait for a full retrain.
+    Lists that differ from the stored current list are appended, at
+    ``version``, with the new watermark.
     """
     stored = current_model(table.read())
     mark = trained_through(table)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -164,16 +166,21 @@ def items_without_lists(titles: DataFrame, model_cells: DataFrame, ratings: Data
     )
 
 
-def link_support(entries: DataFrame, ratings: DataFrame) -> DataFrame:
+def link_support(
+    entries: DataFrame, ratings: DataFrame, stage: Callable[[DataFrame, str], DataFrame] | None = None
+) -> DataFrame:
     """For every distinct link (i, j) of the current lists: how many users rate
     both, and the largest stored similarity.
 
     Driven by the links: each rating of i meets the (at most list-size)
     links of i, then a semi-join keeps the users who also rated j. The work
     is bounded by list size times ratings, whatever the skew of users.
+    ``stage`` stores links and raters first, so that the raters of a popular
+    item can be split over tasks.
     """
-    links = entries.groupBy("item_id", "neighbor_id").agg(F.max("similarity").alias("similarity"))
-    raters = ratings.select("user_id", "item_id")
+    stage = stage or (lambda df, name: df)
+    links = stage(entries.groupBy("item_id", "neighbor_id").agg(F.max("similarity").alias("similarity")), "links")
+    raters = stage(ratings.select("user_id", "item_id"), "raters")
     both = (
         links.select("item_id", "neighbor_id")
         .join(raters, "item_id")

@@ -7,6 +7,8 @@ Scores use raw ratings; an item u rated is still scored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,12 +33,12 @@ def rated_neighbors(requests: DataFrame, entries: DataFrame, ratings: DataFrame)
     """(user_id, item_id, neighbor_id, similarity, rating): the entries of each
     requested item's list that the user rated, with that rating.
 
-    ``requests`` holds distinct (user_id, item_id); the ratings join is keyed
-    by (user, neighbour), so a heavy user is spread over its items.
+    The ratings join is keyed by (user, neighbour), so a heavy user is spread
+    over its items.
     """
     rated = ratings.select("user_id", F.col("item_id").alias("neighbor_id"), "rating")
     return (
-        requests.join(entries.select("item_id", "neighbor_id", "similarity"), "item_id")
+        requested_neighbors(entries, requests)
         .join(rated, ["user_id", "neighbor_id"])
         .select("user_id", "item_id", "neighbor_id", "similarity", "rating")
     )
@@ -77,18 +79,20 @@ def predict(
     ratings: DataFrame,
     titles: DataFrame,
     k: int = PREDICTION_NEIGHBORS,
+    stage: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DataFrame:
     """Scores with title for each distinct requested (user_id, item_id).
 
-    Untitled items are dropped before the fan-out to the neighbours, and the
-    title is attached once per scored pair at the end.
+    Lists of untitled items are dropped before the fan-out to the neighbours,
+    and the title is attached once per scored pair at the end. ``stage``
+    stores the lists and titles first: joined to stored tables, the requests
+    for a popular item can be split over tasks.
     """
-    wanted = requests.select("user_id", "item_id").distinct()
-    wanted = wanted.join(titles.select("item_id"), "item_id", "left_semi")
-    scores = weighted_scores(top_k_rated_neighbors(rated_neighbors(wanted, entries, ratings), k))
-    return attach_titles(scores, titles).select(
-        "user_id", "item_id", "score", score_text("score").alias("score_str"), "title"
-    )
+    stage = stage or (lambda df, name: df)
+    titles = stage(titles, "titles")
+    listed = stage(entries.join(titles.select("item_id"), "item_id", "left_semi"), "titled-lists")
+    scores = weighted_scores(top_k_rated_neighbors(rated_neighbors(requests, listed, ratings), k))
+    return format_scores(attach_titles(scores, titles)).select("user_id", "item_id", "score", "score_str", "title")
 
 
 def explain_scores(

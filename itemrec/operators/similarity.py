@@ -48,8 +48,8 @@ def centered_with_counts(ratings: DataFrame) -> DataFrame:
     """(user_id, item_id, centered, n_ratings): each rating minus the user's
     mean, with the user's number of ratings for blocking.
 
-    The means are joined back rather than computed in a window, so the join
-    can be split by adaptive skew handling when one user is hot.
+    The means are joined back rather than computed in a window, so no task
+    sorts a user's ratings. A user's rows are at most as many as the items.
     """
     means = user_means(ratings)
     return ratings.join(means, "user_id").select(
@@ -73,7 +73,9 @@ def item_norms(centered: DataFrame) -> DataFrame:
     )
 
 
-def co_rating_rows(rows: DataFrame, payload: list[str], block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def co_rating_rows(
+    rows: DataFrame, payload: list[str], block_rows: int = DEFAULT_BLOCK_ROWS, either: str | None = None
+) -> DataFrame:
     """Every pair of items rated by the same user, once per user.
 
     ``rows`` has ``user_id``, ``item_id``, ``n_ratings`` and the ``payload``
@@ -84,7 +86,8 @@ def co_rating_rows(rows: DataFrame, payload: list[str], block_rows: int = DEFAUL
     block is a hash of its id. Cell (lo, hi) with lo <= hi pairs block lo with
     block hi, so the left copy of a row in block b goes to cells (b, b..nb-1)
     and the right copy to cells (0..b, b). Light users have one block and no
-    copies.
+    copies. ``either`` names a boolean payload column that must be true for
+    one of the two items; other pairs are not formed.
     """
     blocks = F.greatest(F.lit(1), F.ceil(F.col("n_ratings") / F.lit(block_rows)))
     keyed = rows.select(
@@ -114,6 +117,8 @@ def co_rating_rows(rows: DataFrame, payload: list[str], block_rows: int = DEFAUL
     joined = left.join(right.hint("merge"), ["user_id", "_lo", "_hi"]).where(
         (F.col("_lo") < F.col("_hi")) | (F.col("_item_l") < F.col("_item_r"))
     )
+    if either is not None:
+        joined = joined.where(F.col(f"{either}_l") | F.col(f"{either}_r"))
     l_first = F.col("_item_l") < F.col("_item_r")
     cols: list[Column] = [
         F.col("user_id"),
@@ -137,16 +142,31 @@ def co_rated_pairs(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
     )
 
 
-def similarity_inputs(ratings: DataFrame) -> DataFrame:
+def similarity_inputs(ratings: DataFrame, stage: Stage | None = None) -> DataFrame:
     """(user_id, item_id, centered, n_ratings, norm) for items whose norm
-    reaches ``NORM_FLOOR``: everything the pair join needs per rating."""
-    centered = centered_with_counts(ratings)
+    reaches ``NORM_FLOOR``: everything the pair join needs per rating.
+
+    Spark splits the raters of a popular item over tasks only if neither side
+    of the join is an aggregate, so ``stage`` stores both sides first."""
+    stage = stage or (lambda df, name: df)
+    centered = stage(centered_with_counts(ratings), "centered")
     norms = item_norms(centered).where(F.col("norm") >= F.lit(NORM_FLOOR)).select("item_id", "norm")
-    return centered.join(norms, "item_id")
+    return centered.join(stage(norms, "norms"), "item_id")
+
+
+def _mark_items(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """``rows`` of the users who rated one of the ``items``, with ``wanted``
+    telling whether the row's own item is one."""
+    marked = rows.join(items.select("item_id", F.lit(True).alias("_in")), "item_id", "left")
+    marked = marked.withColumn("wanted", F.coalesce("_in", F.lit(False))).drop("_in")
+    return marked.join(marked.where("wanted").select("user_id").distinct(), "user_id", "left_semi")
 
 
 def half_similarities(
-    ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, stage: Stage | None = None
+    ratings: DataFrame,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    stage: Stage | None = None,
+    items: DataFrame | None = None,
 ) -> DataFrame:
     """(item_a, item_b, similarity) with item_a < item_b, rounded to nine
     decimals, over items whose norm reaches ``NORM_FLOOR``.
@@ -154,15 +174,22 @@ def half_similarities(
     The norm of each item rides along with its centred rating into the pair
     join, so the (large) pair table is never joined to the norms again.
     ``stage``, when given, materialises those per-rating inputs once; both
-    sides of the self-join then read the staged table.
+    sides of the self-join then read the staged table. With ``items`` (distinct
+    item_id) only pairs that hold one of them are formed.
     """
     if stage is not None:
         # The ratings feed the user means, the centring and the norms:
         # staged once, they are resolved once.
-        rows = stage(similarity_inputs(stage(ratings, "ratings")), "similarity-inputs")
+        ratings = stage(ratings, "ratings")
+    rows = similarity_inputs(ratings, stage)
+    if items is not None:
+        rows = _mark_items(rows, items)
+    if stage is not None:
+        rows = stage(rows, "similarity-inputs")
+    if items is None:
+        pairs = co_rating_rows(rows, ["centered", "norm"], block_rows)
     else:
-        rows = similarity_inputs(ratings)
-    pairs = co_rating_rows(rows, ["centered", "norm"], block_rows)
+        pairs = co_rating_rows(rows, ["centered", "norm", "wanted"], block_rows, either="wanted")
     agg = pairs.groupBy("item_a", "item_b").agg(
         F.sum(F.col("centered_a") * F.col("centered_b")).alias("dot"),
         F.max("norm_a").alias("norm_a"),
@@ -227,10 +254,13 @@ def pack_model(neighbors: DataFrame) -> DataFrame:
 
 
 def positive_half(
-    ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, stage: Stage | None = None
+    ratings: DataFrame,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    stage: Stage | None = None,
+    items: DataFrame | None = None,
 ) -> DataFrame:
     """Positive similarities in both directions, filtered before mirroring."""
-    return mirror_pairs(positive_similarities(half_similarities(ratings, block_rows, stage)))
+    return mirror_pairs(positive_similarities(half_similarities(ratings, block_rows, stage, items)))
 
 
 def train_neighbor_lists(
@@ -238,7 +268,12 @@ def train_neighbor_lists(
     model_size: int = MODEL_SIZE,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     stage: Stage | None = None,
+    items: DataFrame | None = None,
 ) -> DataFrame:
     """The model: per item with a positive neighbour, its top ``model_size``
-    list. ``ratings`` are current (user_id, item_id, rating) cells."""
-    return pack_model(top_m_neighbors(positive_half(ratings, block_rows, stage), model_size))
+    list. ``ratings`` are current (user_id, item_id, rating) cells. With
+    ``items`` (distinct item_id) only their lists are built."""
+    neighbors = positive_half(ratings, block_rows, stage, items)
+    if items is not None:
+        neighbors = neighbors.join(items, "item_id", "left_semi")
+    return pack_model(top_m_neighbors(neighbors, model_size))

@@ -85,7 +85,7 @@ def items_without_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_support(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users who currently rate both movies of every stored link."""
-    return q.link_support(common.entries(spark, tables_dir), common.ratings(spark, tables_dir))
+    return q.link_support(common.entries(spark, tables_dir), common.ratings(spark, tables_dir), common.stager(spark))
 
 
 def model_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,8 +98,6 @@ def pair_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.pair_fanout(common.ratings(spark, tables_dir))
 
 
-
-
 def model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far a retrain would move each movie's list: the stored current
     list against a freshly trained one, by shared neighbours."""

@@ -7,10 +7,11 @@ plan is not run twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from itemrec import schemas
+from itemrec.functions import epoch_millis
 from itemrec.operators import similarity as sim
 from itemrec.operators.model import model_entries
 from itemrec.operators.recommend import cart_items, recommend
@@ -30,9 +31,14 @@ NEW_MODEL_VERSION = 1388448000000
 WATERMARK_TAG = "trained-through:"
 
 
+def arrival(ratings_cells: DataFrame) -> Column:
+    """When a cell was written, in ms; cells without that time count from their version."""
+    return F.coalesce(epoch_millis(ratings_cells["ingested_at"]), ratings_cells["version"])
+
+
 def rating_watermark(ratings_cells: DataFrame) -> int:
-    """The greatest rating version a training run sees (a scalar aggregate)."""
-    return ratings_cells.agg(F.max("version")).first()[0] or 0
+    """The latest arrival of a cell that a training run sees (a scalar aggregate)."""
+    return ratings_cells.agg(F.max(arrival(ratings_cells))).first()[0] or 0
 
 
 def store_model(spark: SparkSession, lists: DataFrame, version: int, table: CellTable | None = None,
@@ -40,7 +46,7 @@ def store_model(spark: SparkSession, lists: DataFrame, version: int, table: Cell
     """Write ``lists`` (item_id, top_items) at ``version``; ``mode`` is
     ``upsert`` (an appended commit: other items keep their lists) or
     ``overwrite`` (an atomic replace of the whole table). ``trained_through``
-    records the newest rating version the lists were trained from, so a
+    records the latest arrival among the ratings they were trained from, so a
     later incremental run knows which cells are new."""
     table = table or CellTable(spark, new_work_dir(spark, "model"), schemas.MODEL_CELLS)
     rows = lists.select("item_id", "top_items", F.lit(version).cast("long").alias("version"))
@@ -60,11 +66,15 @@ def trained_through(table: CellTable) -> int | None:
     return int(marks[-1][len(WATERMARK_TAG):]) if marks else None
 
 
-def train_model(spark: SparkSession, tables_dir: str, model_size: int = MODEL_SIZE) -> DataFrame:
+def train_model(spark: SparkSession, tables_dir: str, model_size: int = MODEL_SIZE,
+                ratings_table: str | None = None, model_table: str | None = None) -> DataFrame:
     """Train the top-M adjusted cosine model from the current ratings and write
-    one list per item to a model table."""
-    lists = sim.train_neighbor_lists(common.ratings(spark, tables_dir), model_size, stage=common.stager(spark))
-    table = store_model(spark, lists, common.now_millis())
+    one list per item to a model table. Ratings are those of the tables folder
+    and the model table is a new one, unless the path of a table is given."""
+    ratings = common.ratings(spark, tables_dir, ratings_table)
+    lists = sim.train_neighbor_lists(ratings, model_size, stage=common.stager(spark))
+    table = CellTable(spark, model_table, schemas.MODEL_CELLS) if model_table else None
+    table = store_model(spark, lists, common.now_millis(), table)
     return current_model(table.read()).select("item_id", "top_items")
 
 
@@ -167,12 +177,12 @@ def changed_lists(new_lists: DataFrame, stored: DataFrame, version: int) -> Data
     )
 
 
-def touched_items(ratings_cells: DataFrame, ratings: DataFrame, since_version: int) -> DataFrame:
-    """Items whose list can change after cells newer than ``since_version``:
-    a new cell moves its user's mean, hence the centred ratings, and so the
-    norms of every item that user rates, and every similarity involving
+def touched_items(ratings_cells: DataFrame, ratings: DataFrame, since: int) -> DataFrame:
+    """Items whose list can change after cells that arrived at ``since`` or
+    later: a new cell moves its user's mean, hence the centred ratings, and so
+    the norms of every item that user rates, and every similarity involving
     those items. Returns the items co-rated with such an item."""
-    users = ratings_cells.where(F.col("version") > F.lit(since_version)).select("user_id").distinct()
+    users = ratings_cells.where(arrival(ratings_cells) >= F.lit(since)).select("user_id").distinct()
     moved = ratings.join(users, "user_id", "left_semi").select("item_id").distinct()
     raters = ratings.join(moved, "item_id", "left_semi").select("user_id").distinct()
     return ratings.join(raters, "user_id", "left_semi").select("item_id").distinct()
@@ -181,19 +191,23 @@ def touched_items(ratings_cells: DataFrame, ratings: DataFrame, since_version: i
 def refresh_model(spark: SparkSession, cells: DataFrame, table: CellTable, version: int) -> CellTable:
     """Bring the model ``table`` up to date with the rating ``cells``.
 
-    All lists are trained. When the table records the rating version it was
-    trained through, only lists that newer cells can reach are considered;
-    cells that arrive late with an older version wait for a full retrain.
-    Lists that differ from the stored current list are appended, at
-    ``version``, with the new watermark.
+    Only the lists that cells new to the model can reach are trained. New are
+    cells that arrived since the last training, however old their version; a
+    table without a record of one counts from its oldest current list, and
+    items without a list are trained too. Lists that differ from the stored
+    current list are appended, at ``version``, with the new watermark.
     """
     stored = current_model(table.read())
     mark = trained_through(table)
     newest = rating_watermark(cells)
-    ratings = current_ratings(cells).select("user_id", "item_id", "rating")
-    lists = sim.train_neighbor_lists(ratings, stage=common.stager(spark))
-    if mark is not None:
-        lists = lists.join(touched_items(cells, ratings, mark), "item_id", "left_semi")
+    ratings = common.stage(spark, current_ratings(cells).select("user_id", "item_id", "rating"), "ratings")
+    if mark is None:
+        oldest = stored.agg(F.min("version")).first()[0] or 0
+        unlisted = ratings.select("item_id").distinct().join(stored, "item_id", "left_anti")
+        items = touched_items(cells, ratings, oldest).union(unlisted).distinct()
+    else:
+        items = touched_items(cells, ratings, mark)
+    lists = sim.train_neighbor_lists(ratings, stage=common.stager(spark), items=common.stage(spark, items, "touched"))
     table.append(changed_lists(lists, stored, version), source=f"{WATERMARK_TAG}{newest}")
     return table
 

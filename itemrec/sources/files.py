@@ -1,16 +1,16 @@
 """Delivered CSV files as line tables.
 
-Each file is read whole (``wholetext``), split at its line ends (LF or CRLF)
-and numbered from 1, so the strict parsers and whole-file acceptance of the
-importers apply to files exactly as to line tables. A file is one task:
-delivered files are bounded in size, and a file must be judged whole anyway.
+Lines end in LF or CRLF and are numbered from 1, so the strict parsers and
+whole-file acceptance of the importers apply to files exactly as to line
+tables. A large file is read in splits by several tasks; the line counts of
+the splits before it give each split its first number.
 The batch id of a file is a hash of its path and modification time, so a
 file delivered again (a new modification time) is a new batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from itemrec.functions import parse_rating_line, parse_title_line
@@ -25,23 +25,26 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the ``rating_lines`` shape (line_id, batch_id, file_path,
     arrived_at, line_no, line) for the text files at ``path``. A final line
     end adds no line; an empty file has no lines."""
-    files = spark.read.text(path, wholetext=True).select(
+    rows = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_path"),
         _utc_ntz(F.col("_metadata.file_modification_time")).alias("arrived_at"),
-        F.regexp_replace("value", r"\r?\n\z", "").alias("body"),
-        (F.length("value") == 0).alias("empty"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
-    lines = files.where(~F.col("empty")).withColumn("batch_id", F.xxhash64("file_path", "arrived_at")).select(
-        "batch_id", "file_path", "arrived_at", F.posexplode(F.split("body", "\r?\n", -1)).alias("pos", "line")
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("file_path", "split").count().select(
+        "file_path", "split", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start")
     )
-    return lines.select(
-        F.xxhash64("batch_id", "pos").alias("line_id"),
-        "batch_id",
+    in_split = Window.partitionBy("file_path", "split").orderBy("row")
+    lines = rows.join(starts, ["file_path", "split"]).select(
+        F.xxhash64("file_path", "arrived_at").alias("batch_id"),
         "file_path",
         "arrived_at",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
+        (F.col("start") + F.row_number().over(in_split)).cast("int").alias("line_no"),
         "line",
     )
+    return lines.select(F.xxhash64("batch_id", "line_no").alias("line_id"), *lines.columns)
 
 
 def read_delivered_title_files(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from itemrec.operators import sketches
+from itemrec.operators.similarity import center_ratings
 from itemrec.plans import estimates, reading, training
 from itemrec.plans.common import ratings
 
@@ -59,3 +61,11 @@ def test_lsh_beats_chance_against_exact_lists(spark, medium_tables):
     hits = lsh.join(exact, ["item_id", "neighbor_id"]).count()
     chance = exact.count() / reading.adjusted_cosine_all(spark, medium_tables).count()
     assert hits / lsh.count() >= 2 * chance
+
+
+def test_sketch_neighbors_do_not_depend_on_the_buckets(spark, small_tables):
+    signatures = sketches.simhash_signatures(center_ratings(ratings(spark, small_tables)), words=1)
+    one, many = (
+        sketches.lsh_neighbors(signatures, top=10, rotations=4, window=5, bucket_items=n) for n in (1 << 20, 25)
+    )
+    assert sorted(one.collect()) == sorted(many.collect())

@@ -1,9 +1,11 @@
+import datetime
+
 from pyspark.sql import functions as F
 
 from itemrec import schemas
 from itemrec.operators import similarity as sim
 from itemrec.operators.versions import current_model, current_ratings
-from itemrec.plans.training import refresh_model, store_model, trained_through
+from itemrec.plans.training import refresh_model, store_model, touched_items, trained_through
 from itemrec.session import new_work_dir
 from itemrec.sources.cells import CellTable
 from tests.helpers import as_lists
@@ -38,3 +40,23 @@ def test_refresh_equals_full_retrain(spark):
     assert {versions[i] for i in (20, 21, 22) if i in versions} == {100}
     assert trained_through(table) == 20
     assert got.where(F.col("version") == 200).count() > 0
+
+
+def test_late_cells_are_found_and_few_pairs_are_formed(spark):
+    early, late = datetime.datetime(2020, 1, 1), datetime.datetime(2020, 2, 1)
+    rows = [(u, i, (u * 3 + i * 7) % 5 + 0.5, 10, early) for u in range(1, 9) for i in range(1, 12) if (u + i) % 3]
+    rows += [(50, 20, 4.0, 10, early), (50, 21, 3.0, 10, early), (51, 20, 2.0, 10, early), (51, 21, 3.5, 10, early), (51, 22, 1.0, 10, early)]
+    schema = "user_id long, item_id long, rating double, version long, ingested_at timestamp_ntz"
+    before = spark.createDataFrame(rows, schema)
+    table = CellTable(spark, new_work_dir(spark, "model"), schemas.MODEL_CELLS)
+    refresh_model(spark, before, table, 100)
+    # Older than every stored cell, but it arrives after the training.
+    after = spark.createDataFrame([*rows, (50, 22, 5.0, 1, late)], schema)
+    mark = trained_through(table)
+    refresh_model(spark, after, table, 200)
+    ratings = current_ratings(after).select("user_id", "item_id", "rating")
+    assert as_lists(current_model(table.read())) == as_lists(sim.train_neighbor_lists(ratings))
+
+    reached = touched_items(after, ratings, mark + 1)
+    assert {r[0] for r in reached.collect()} == {20, 21, 22}
+    assert sim.half_similarities(ratings, items=reached).count() == 3 < sim.half_similarities(ratings).count()

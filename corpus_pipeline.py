@@ -21,8 +21,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def apply_quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that a model of the quality labels rejects."""
-    return quality_model.good_documents(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    """Drops documents that a model of the quality labels rejects. It learns
+    from all labelled documents, as the rules leave hardly any poor ones."""
+    examples, labels = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("documents", "labels"))
+    return quality_model.good_documents(docs, examples, labels)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -204,9 +204,13 @@ def quality_scores(docs: DataFrame, labels: DataFrame, class_documents: int = CL
     )
 
 
-def good_documents(docs: DataFrame, labels: DataFrame, class_documents: int = CLASS_DOCUMENTS) -> DataFrame:
-    """The rows of ``docs`` with a score of at least 0.5, with their columns."""
-    model = fit_quality_model(docs, labels, class_documents)
+def good_documents(docs: DataFrame, examples: DataFrame, labels: DataFrame, class_documents: int = CLASS_DOCUMENTS) -> DataFrame:
+    """The rows of ``docs`` with a score of at least 0.5, with their columns.
+
+    The model learns from the labelled texts of ``examples``. Those should
+    not be filtered by quality before, or few poor ones are left to learn
+    from."""
+    model = fit_quality_model(examples, labels, class_documents)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,8 +1,9 @@
 """Toxic text by class-conditional Kneser-Ney models of spelling.
 
 Each class, toxic and ordinary, has a model of how words go on after up to
-six bytes. Both back off to one distribution, made of continuation counts
-over both classes, so a rare expression is judged by its seen beginning and
+six bytes, counted over all its labelled documents that are not held out.
+Both back off to one distribution, made of continuation counts over all
+documents, labelled or not, so a rare expression is judged by its seen beginning and
 an unknown one weighs nothing. Inflected and compound forms are recognised
 by the part they share. A document is scored by how much better the toxic
 model explains it per word, over the whole text and in its worst passage.
@@ -18,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemrec.llm.labels import is_held_out, training_labels
+from itemrec.llm.labels import is_held_out, known_labels, training_labels
 from itemrec.llm.text_arrays import find_words, hash_words, sum_rows, text_blocks
 
-#: Documents of each class to learn from; four in five for counts, the rest to weigh the two measures.
+#: Documents of each class, out of a fifth of all, by which the two measures are weighed.
 CLASS_DOCUMENTS = 5000
 #: Words of a passage, and the log-likelihood ratio from which on a word counts there.
 PASSAGE_WORDS, EVIDENCE = 32, 5.0
@@ -92,8 +93,12 @@ def backoff_chances(grams: np.ndarray) -> np.ndarray:
 
 
 def fit_spelling(grams: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> Spelling:
-    """``grams`` are distinct; the others count them in each class."""
-    shared = backoff_chances(grams)
+    """``grams`` are distinct; the others count them in each class. Grams
+    that no class has only shape the shared distribution: their ratio is that
+    of their context, so they are left out of the result."""
+    labelled = ordinary + toxic > 0
+    shared = backoff_chances(grams)[labelled]
+    grams, ordinary, toxic = grams[labelled], ordinary[labelled], toxic[labelled]
     contexts, at = np.unique(grams >> 8, return_inverse=True)
     seen, unseen = [], []
     for counts in (ordinary, toxic):
@@ -152,58 +157,70 @@ def fit_weights(measures: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
+#: What a document's grams count for; those of unlabelled documents, kind 0, only have to be known.
+KINDS = ["ordinary", "toxic", "weighed_ordinary", "weighed_toxic"]
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        toxic = batch.column("label").to_numpy()
+        kinds = batch.column("kind").to_numpy()
         row = 0
-        for block in text_blocks(batch.column("text")):
+        for block in text_blocks(batch.column("text"), 4 << 20):
             words = find_words(block, _SEPARATORS)
-            grams, first = word_grams(block.data, words.starts, words.ends)
+            _, some, word = np.unique(hash_words(block, words), return_index=True, return_inverse=True)
+            grams, first = word_grams(block.data, words.starts[some], words.ends[some])
             rows = len(block.offsets) - 1
-            one = np.repeat(np.repeat(toxic[row : row + rows], np.diff(words.rows)), np.diff(first))
-            distinct, n_toxic, n_all = _group(grams, one, np.ones(len(grams)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(distinct), pa.array((n_all - n_toxic).astype(np.int64)), pa.array(n_toxic.astype(np.int64))],
-                names=["gram", "ordinary", "toxic"],
-            )
+            kind = np.repeat(kinds[row : row + rows], np.diff(words.rows))
+            times = np.bincount(word * 5 + kind, minlength=5 * len(some)).reshape(-1, 5)
+            distinct, *counts = _group(grams, *np.repeat(times[:, 1:], np.diff(first), axis=0).T)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct), *(pa.array(n.astype(np.int64)) for n in counts)], names=["gram", *KINDS])
             row += rows
 
 
+def count_grams(texts: DataFrame, known: DataFrame, weighed: DataFrame) -> pa.Table:
+    """Every gram of ``texts``, in order, with its counts in the documents of
+    each KIND: ``known`` (doc_id, label) has the labels, and ``weighed`` the
+    part of them by which measures are weighed."""
+    kinds = known.join(F.broadcast(weighed.select("doc_id", F.lit(2).alias("more"))), "doc_id", "left").select(
+        "doc_id", (1 + F.col("label") + F.coalesce("more", F.lit(0))).alias("kind")
+    )
+    # Only documents that can have a label need to meet the labels.
+    unlabelled = F.coalesce(is_held_out(F.col("doc_id")), F.lit(True))
+    rest = texts.where(unlabelled).select("text", F.lit(0).alias("kind"))
+    labelled = texts.where(~unlabelled).join(kinds, "doc_id", "left").select("text", F.coalesce("kind", F.lit(0)).alias("kind"))
+    grams = rest.union(labelled).mapInArrow(_count_grams, ", ".join(["gram long", *(f"{kind} long" for kind in KINDS)]))
+    return grams.groupBy("gram").agg(*(F.sum(kind).alias(kind) for kind in KINDS)).toArrow().sort_by("gram")
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, class_documents: int = CLASS_DOCUMENTS) -> DataFrame:
     """Rows (doc_id, held_out, score, predicted) for every row of ``docs``.
 
-    ``labels`` (doc_id, toxic) says which documents to learn from: at most
-    ``class_documents`` of each class, none of them held out. Texts without
+    ``labels`` (doc_id, toxic) says which documents to learn from: all that
+    are not held out. At most ``class_documents`` of each class weigh the two
+    measures, which for that are taken without these documents' own counts. Texts without
     words score like a text that neither model prefers. If a class has no
     labelled text, nothing can be learnt and every score is 0.5. A row
     without doc_id is scored too and counts as not held out."""
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     # Bounded by class_documents, so small enough to send to every task.
-    sample = texts.join(F.broadcast(training_labels(labels, "toxic", class_documents)), "doc_id")
-    to_weigh = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(5)) == 0
-    counts = (
-        sample.where(~to_weigh)
-        .select("text", "label")
-        .mapInArrow(_count_grams, "gram long, ordinary long, toxic long")
-        .groupBy("gram")
-        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-        .toArrow()
-        .sort_by("gram")
-    )
-    grams, ordinary, toxic = (column.to_numpy() for column in counts.columns)
+    to_weigh = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit(5)), F.lit(5)) == 0
+    weighed = training_labels(labels.where(to_weigh), "toxic", class_documents)
+    counts = count_grams(texts, known_labels(labels, "toxic"), weighed)
+    grams, ordinary, toxic, weighed_ordinary, weighed_toxic = (column.to_numpy() for column in counts.columns)
     model = None
-    if len(grams) and ordinary.any() and toxic.any():
-        spelling = spark.sparkContext.broadcast(fit_spelling(grams, ordinary, toxic))
+    if (ordinary + weighed_ordinary).any() and (toxic + weighed_toxic).any():
+        others = spark.sparkContext.broadcast(fit_spelling(grams, ordinary, toxic))
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                mean, worst = measure_texts(batch.column("text"), spelling.value).T
+                mean, worst = measure_texts(batch.column("text"), others.value).T
                 yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(mean), pa.array(worst)], names=["label", "mean", "worst"])
 
-        measured = sample.where(to_weigh).select("text", "label").mapInArrow(measure, "label int, mean double, worst double").toPandas()
+        measured = texts.join(F.broadcast(weighed), "doc_id").select("text", "label").mapInArrow(measure, "label int, mean double, worst double").toPandas()
         weights = fit_weights(measured[["mean", "worst"]].to_numpy(), measured["label"].to_numpy())
-        model = spelling, weights
+        spelling = fit_spelling(grams, ordinary + weighed_ordinary, toxic + weighed_toxic)
+        model = spark.sparkContext.broadcast(spelling), weights
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

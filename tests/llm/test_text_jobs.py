@@ -127,6 +127,19 @@ def test_models_tell_held_out_documents_apart(spark, job, label):
     assert sum(right) >= 0.97 * len(right)
 
 
+def test_rare_insults_count_wherever_they_are_labelled(spark):
+    rng = random.Random(6)
+    words = [f"{a}{b}{c}" for a in ("ka", "lo", "mi") for b in ("ra", "te", "su") for c in ("n", "p", "l")]
+    insults = [sentence(rng, 7, "kalomirtesunp").replace(" ", "") for _ in range(150)]  # invented for the test
+    said = {i: insults[i // 2 % 150] for i in range(1, 900, 2)}
+    texts = [(i, sentence(rng, 40, words) + f" {said.get(i, '')}" * 4) for i in range(900)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(900)], "doc_id long, toxic int")
+    rows = toxicity.toxicity_scores(docs_of(spark, texts), labels, 30).collect()
+    known = {said[row["doc_id"]] for row in rows if row["doc_id"] in said and not row["held_out"]}
+    right = [row["predicted"] == row["doc_id"] % 2 for row in rows if row["held_out"] and said.get(row["doc_id"]) in known | {None}]
+    assert sum(right) >= 0.97 * len(right)
+
+
 def test_nothing_to_learn_gives_even_scores(spark):
     docs = docs_of(spark, [(1, "some text"), (2, None)])
     for job, label in ((quality_model.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")):

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,6 +28,8 @@ from itemrec.session import stage
 BATCH_PAGES = 128
 #: Different pages that a batch needs before repeated text counts as template.
 LEAST_PAGES = 4
+#: Words a text needs to tell articles apart; dates and counters differ between copies, too.
+TELLING_WORDS = 8
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
@@ -147,15 +149,27 @@ def main_text(nodes: list[Node], template: set[tuple[str, str]]) -> str:
     return "\n\n".join(filter(None, texts))
 
 
+def different_pages(pages: list[list[Node]]) -> list[list[Node]]:
+    """One page for each article. Copies of a page say nothing about the
+    template, nor do pages that share their article: those whose longest text
+    is the same, apart from text that most pages have, such as a notice."""
+    single: dict[tuple[str, ...], list[Node]] = {}
+    for nodes in pages:
+        single.setdefault(tuple(node.text for node in nodes if node.text and not node.aside), nodes)
+    spread = Counter(text for texts in single for text in set(texts))
+    different: dict[str, list[Node]] = {}
+    for texts, nodes in single.items():
+        own = max((text for text in texts if 2 * spread[text] <= len(single)), key=len, default="")
+        telling = own if len(own.split()) >= TELLING_WORDS else max(texts, key=len, default="")
+        different.setdefault(telling, nodes)
+    return list(different.values())
+
+
 def extract_batch(pages: list[str]) -> list[str]:
     """Main texts of some pages of one host."""
     read = [list(read_nodes(page)) for page in pages]
-    # Copies of a page say nothing about the template, nor do pages that share their article.
-    different = {}
-    for nodes in read:
-        longest = max((node.text for node in nodes if node.text and not node.aside), key=len, default="")
-        different.setdefault(longest, [(node.path, node.text) for node in nodes if node.text != " "])
-    template = deduce_template(list(different.values())) if len(different) >= LEAST_PAGES else set()
+    different = [[(node.path, node.text) for node in nodes if node.text != " "] for nodes in different_pages(read)]
+    template = deduce_template(different) if len(different) >= LEAST_PAGES else set()
     return [main_text(nodes, template) for nodes in read]
 
 

@@ -72,6 +72,16 @@ def test_pages_lose_template_and_asides(spark):
     assert sorted(r["text"] for r in rows if r["page_id"] == 9) == ["Unclosed\n\n<tail", "plain < text"]
 
 
+def test_a_long_notice_on_all_pages_is_template():
+    notice = "All texts on this site are given as they are, without a promise that they are right or fit for any use. " * 3
+    article = "Report {n} tells what the people of town {n} did in the year {n}."
+    pages = [f"<html><body><div>{notice}</div><h1>Town {n}</h1><p>{article.format(n=n)}</p></body></html>" for n in range(6)]
+    # Copies with another date don't turn their article into template.
+    copies = [f"<html><body><p>Read on day {n}</p><p>{article.format(n=0)}</p></body></html>" for n in range(6)]
+    assert html_extraction.extract_batch(pages) == [f"Town {n}\n\n{article.format(n=n)}" for n in range(6)]
+    assert all(article.format(n=0) in text for text in html_extraction.extract_batch(copies))
+
+
 def test_preference_pairs_share_one_prompt(spark):
     shared = [(0, "system", None), (1, "user", "Hi")]
     turns = [(1, chosen, *turn) for chosen in (True, False) for turn in shared]

@@ -1,6 +1,7 @@
 """Near-duplicate documents by SetSketch registers.
 
-A document is the set of its distinct two-word shingles. Equal sets form a
+A document is the set of its distinct shingles, runs of five words unless
+another number is asked for. Equal sets form a
 class, and one sketch stands for the class. A sketch holds, for each of 125
 hash functions, the smallest exponentially distributed value over the set,
 truncated to a power of 1.001; sketches of parts merge by taking the larger
@@ -38,17 +39,28 @@ _FACTORS = np.random.default_rng(11).integers(0, 1 << 63, REGISTERS, dtype=np.ui
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, registers binary, bands array<long>"
 
 
-def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
-    """For each text its distinct two-word shingles as sorted 64-bit hashes.
+def shingle_sets(column: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
+    """For each text its distinct shingles as sorted 64-bit hashes.
 
-    A text of one word has that word as its only shingle, a text without
-    words none."""
+    A text with fewer words than a shingle is its own only shingle, a text
+    without words has none."""
     for block in text_blocks(column):
         words = find_words(block)
         hashes = hash_words(block, words)
-        pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:]) if len(hashes) else hashes
+        runs = _join_runs(hashes, shingle_words)
         for first, last in zip(words.rows[:-1].tolist(), words.rows[1:].tolist()):
-            yield np.unique(pairs[first : last - 1]) if last - first > 1 else hashes[first:last]
+            if last - first >= shingle_words:
+                yield np.unique(runs[first : last - shingle_words + 1])
+            else:
+                yield _join_runs(hashes[first:last], last - first)
+
+
+def _join_runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of ``length`` words."""
+    runs = hashes
+    for ahead in range(1, length):
+        runs = runs[:-1] * np.uint64(3) + hashes[ahead:]
+    return mix(runs)
 
 
 def sketch_registers(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -61,35 +73,38 @@ def sketch_registers(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / np.log(REGISTER_BASE)), 0, LARGEST).astype(np.uint16)
 
 
-def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, column = batch.column(0), batch.column(1)
-        for first in range(0, len(ids), 512):
-            sets = list(shingle_sets(column.slice(first, 512)))
-            sizes = np.array([len(s) for s in sets])
-            full = np.flatnonzero(sizes)
-            rows = np.concatenate([[0], np.cumsum(sizes)])
-            joined = np.concatenate(sets)
-            registers = [None] * len(sets)
-            bands = [[] for _ in sets]
-            if len(full):
-                sketched = sketch_registers(joined, rows[full])
-                keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(full), 1))
-                for i in range(BAND_ROWS):
-                    keys = mix(keys * np.uint64(1 << 16) + sketched[:, i::BAND_ROWS])
-                for at, one, key in zip(full.tolist(), sketched, keys.view(np.int64)):
-                    registers[at], bands[at] = one.tobytes(), key
-            yield pa.RecordBatch.from_arrays(
-                [
-                    ids.slice(first, 512),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(sum_rows(mix(joined).view(np.int64), rows)),
-                    pa.array(sum_rows(mix(joined ^ np.uint64(1)).view(np.int64), rows)),
-                    pa.array(registers, pa.binary()),
-                    pa.array(bands, pa.list_(pa.int64())),
-                ],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "registers", "bands"],
-            )
+def _sketch_batches(shingle_words: int):
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, column = batch.column(0), batch.column(1)
+            for first in range(0, len(ids), 512):
+                sets = list(shingle_sets(column.slice(first, 512), shingle_words))
+                sizes = np.array([len(s) for s in sets])
+                full = np.flatnonzero(sizes)
+                rows = np.concatenate([[0], np.cumsum(sizes)])
+                joined = np.concatenate(sets)
+                registers = [None] * len(sets)
+                bands = [[] for _ in sets]
+                if len(full):
+                    sketched = sketch_registers(joined, rows[full])
+                    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(full), 1))
+                    for i in range(BAND_ROWS):
+                        keys = mix(keys * np.uint64(1 << 16) + sketched[:, i::BAND_ROWS])
+                    for at, one, key in zip(full.tolist(), sketched, keys.view(np.int64)):
+                        registers[at], bands[at] = one.tobytes(), key
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        ids.slice(first, 512),
+                        pa.array(sizes, pa.int64()),
+                        pa.array(sum_rows(mix(joined).view(np.int64), rows)),
+                        pa.array(sum_rows(mix(joined ^ np.uint64(1)).view(np.int64), rows)),
+                        pa.array(registers, pa.binary()),
+                        pa.array(bands, pa.list_(pa.int64())),
+                    ],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "registers", "bands"],
+                )
+
+    return sketch
 
 
 def joint_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
@@ -128,16 +143,16 @@ def _likely_batches(min_similarity: float):
     return likely
 
 
-def _linked_batches(min_percent: int):
+def _linked_batches(min_percent: int, shingle_words: int):
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
                 # Rows of one pivot follow each other after the join, so its text is hashed once.
                 runs = part.column("text_a").dictionary_encode()
-                left = list(shingle_sets(runs.dictionary))
+                left = list(shingle_sets(runs.dictionary, shingle_words))
                 keep = []
-                for at, right in zip(runs.indices.to_pylist(), shingle_sets(part.column("text_b"))):
+                for at, right in zip(runs.indices.to_pylist(), shingle_sets(part.column("text_b"), shingle_words)):
                     shared = len(np.intersect1d(left[at], right, assume_unique=True))
                     keep.append(100 * shared >= min_percent * (len(left[at]) + len(right) - shared))
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -170,19 +185,19 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         edges = stage(spark, narrow.where("a <> b").distinct(), "edges")
 
 
-def _confirmed_links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+def _confirmed_links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
     """Those of the pairs (a, b) whose full sets are similar enough."""
     sketch = classes.select("node", "n_shingles", "registers")
     left = sketch.toDF("a", "n_a", "registers_a")
     right = sketch.toDF("b", "n_b", "registers_b")
     likely = pairs.join(left, "a").join(right, "b").mapInArrow(_likely_batches(min_percent / 100 - ESTIMATE_SLACK), "a long, b long")
     full = likely.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-    return full.select("a", "b", "text_a", "text_b").mapInArrow(_linked_batches(min_percent), "a long, b long")
+    return full.select("a", "b", "text_a", "text_b").mapInArrow(_linked_batches(min_percent, shingle_words), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, min_percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, min_percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``min_percent``
-    hundredths or more between their sets of two-word shingles.
+    hundredths or more between their sets of shingles of ``shingle_words``.
 
     Takes (doc_id, text) and ignores other columns. Returns a row for each
     input row: doc_id, n_shingles, component_id (the smallest doc_id that
@@ -193,7 +208,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     component_id and kept."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = stage(spark, docs.mapInArrow(_sketch_batches, SKETCH_SCHEMA), "sketches")
+    sketches = stage(spark, docs.mapInArrow(_sketch_batches(shingle_words), SKETCH_SCHEMA), "sketches")
     key = ["n_shingles", "set_a", "set_b"]
     classes = stage(
         spark,
@@ -223,7 +238,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = 80) -> DataFrame:
             .select("a", F.col("node").alias("b"))
             .distinct()
         )
-        found = _confirmed_links(pairs, classes, texts, min_percent)
+        found = _confirmed_links(pairs, classes, texts, min_percent, shingle_words)
         # Earlier components are stars, so their links stand for all that were found before.
         links = found if components is None else found.union(components.select("node", "component"))
         components = connected_components(spark, links)
@@ -248,11 +263,11 @@ def near_duplicates(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     )
 
 
-def without_near_duplicates(docs: DataFrame, min_percent: int = 80) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, min_percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """The rows of ``docs`` with one document of each group, that with the
     smallest doc_id. Of rows that repeat a doc_id and text one stays; rows
     without doc_id all stay."""
-    groups = stage(docs.sparkSession, near_duplicates(docs, min_percent).select("doc_id", "kept"), "groups")
+    groups = stage(docs.sparkSession, near_duplicates(docs, min_percent, shingle_words).select("doc_id", "kept"), "groups")
     out = groups.where("not kept").select("doc_id")
     repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
     left = docs.join(out, "doc_id", "left_anti").select(*docs.columns)
@@ -263,5 +278,5 @@ def without_near_duplicates(docs: DataFrame, min_percent: int = 80) -> DataFrame
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Near-duplicate groups of all documents."""
-    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    """Near-duplicate groups of all documents, by shingles of two words."""
+    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), shingle_words=2)

@@ -36,19 +36,20 @@ def odd_texts():
     return list(enumerate(texts))
 
 
-def shingles(text):
+def shingles(text, n):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return set(zip(words, words[1:])) if len(words) > 1 else set(words)
+    return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-def test_near_duplicates_equal_brute_force(spark, odd_texts):
-    sets = {i: shingles(text) for i, text in odd_texts}
+@pytest.mark.parametrize("options,n", [({"shingle_words": 2}, 2), ({}, 5)])
+def test_near_duplicates_equal_brute_force(spark, odd_texts, options, n):
+    sets = {i: shingles(text, n) for i, text in odd_texts}
     group = {i: i for i in sets}
     for _ in sets:
         for a, b in itertools.combinations(sets, 2):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 group[a] = group[b] = min(group[a], group[b])
-    rows = near_duplicates.near_duplicates(docs_of(spark, odd_texts + [odd_texts[9], (None, "one")])).collect()
+    rows = near_duplicates.near_duplicates(docs_of(spark, odd_texts + [odd_texts[9], (None, "one")]), **options).collect()
     assert len(rows) == len(odd_texts) + 2
     for row in rows:
         if row["doc_id"] is None:

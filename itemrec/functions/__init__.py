@@ -2,6 +2,7 @@
 
 from itemrec.functions.columns import (
     csv_field,
+    epoch_micros,
     epoch_millis,
     is_finite,
     round9,
@@ -12,6 +13,7 @@ from itemrec.functions.parsing import parse_rating_line, parse_title_line
 
 __all__ = [
     "csv_field",
+    "epoch_micros",
     "epoch_millis",
     "is_finite",
     "parse_rating_line",

@@ -52,12 +52,15 @@ def csv_field(c: Column | str) -> Column:
     return F.when(needs_quotes, quoted).otherwise(c)
 
 
+def epoch_micros(c: Column | str) -> Column:
+    """Microseconds since 1970 of a timestamp without time zone, read as UTC
+    and independent of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), _col(c))
+
+
 def epoch_millis(c: Column | str) -> Column:
-    """Whole milliseconds since 1970 of a timestamp without time zone, read as
-    UTC and independent of the session time zone."""
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    micros = F.timestamp_diff("MICROSECOND", epoch, _col(c))
-    return F.floor(micros / F.lit(1000)).cast("long")
+    """Whole milliseconds since 1970 of such a timestamp."""
+    return F.floor(epoch_micros(c) / F.lit(1000)).cast("long")
 
 
 def utc_day(millis: Column | str) -> Column:

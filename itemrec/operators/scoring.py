@@ -7,7 +7,7 @@ Scores use raw ratings; an item u rated is still scored.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,9 +44,13 @@ def rated_neighbors(requests: DataFrame, entries: DataFrame, ratings: DataFrame)
     )
 
 
-def top_k_rated_neighbors(rated: DataFrame, k: int = PREDICTION_NEIGHBORS) -> DataFrame:
-    """The k most similar rated neighbours per (user, item), with ``rank``."""
-    order = Window.partitionBy("user_id", "item_id").orderBy(
+PAIR = ("user_id", "item_id")
+
+
+def top_k_rated_neighbors(rated: DataFrame, k: int = PREDICTION_NEIGHBORS, keys: Sequence[str] = PAIR) -> DataFrame:
+    """The k most similar rated neighbours per (user, item), or other
+    ``keys`` that tell predictions apart, with ``rank``."""
+    order = Window.partitionBy(*keys).orderBy(
         F.desc("similarity"), F.desc("neighbor_id")
     )
     return rated.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).withColumn(
@@ -54,15 +58,15 @@ def top_k_rated_neighbors(rated: DataFrame, k: int = PREDICTION_NEIGHBORS) -> Da
     )
 
 
-def weighted_scores(top: DataFrame) -> DataFrame:
-    """(user_id, item_id, score) as the similarity-weighted mean rating; no
+def weighted_scores(top: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+    """(user_id, item_id, score), or other ``keys`` with the score, as the similarity-weighted mean rating; no
     row when the similarities sum to zero."""
-    agg = top.groupBy("user_id", "item_id").agg(
+    agg = top.groupBy(*keys).agg(
         F.sum(F.col("similarity") * F.col("rating")).alias("_num"),
         F.sum("similarity").alias("_den"),
     )
     return agg.where(F.col("_den") != 0).select(
-        "user_id", "item_id", round9(F.try_divide("_num", "_den")).alias("score")
+        *keys, round9(F.try_divide("_num", "_den")).alias("score")
     )
 
 

@@ -11,11 +11,11 @@ from pathlib import Path
 import duckdb
 
 import itemrec.plans
-from itemrec.plans import estimates, importing, reading, reports, serving, training
+from itemrec.plans import auditing, estimates, importing, reading, reports, serving, training
 
 SQL_DIR = Path(itemrec.plans.__file__).parent / "sql"
 TABLES = ["rating_cells", "rating_lines", "title_cells", "title_lines", "model_cells", "score_requests", "cart_lines"]
-MODULES = [reading, serving, importing, reports, estimates, training]
+MODULES = [reading, serving, importing, reports, estimates, training, auditing]
 
 
 def job(name):

@@ -102,6 +102,11 @@ class CellTable:
     def has_source(self, source: str) -> bool:
         return any(e.get("source") == source for e in self.log())
 
+    def next_commit(self) -> int:
+        """The number that the next commit gets; it only ever rises."""
+        log = self.log()
+        return log[-1]["commit"] + 1 if log else 0
+
     # -- read and write ----------------------------------------------------
     def read(self) -> DataFrame:
         """All rows of the live commits."""
@@ -114,8 +119,7 @@ class CellTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _commit(self, df: DataFrame, kind: str, batch_col: str | None, source) -> int:
-        log = self.log()
-        commit = (log[-1]["commit"] + 1) if log else 0
+        commit = self.next_commit()
         # A folder of its own for each attempt: writers that meet at one commit
         # number can't overwrite each other, and the log names the one that won.
         folder = f"{commit}-{uuid.uuid4().hex[:12]}"

@@ -31,7 +31,8 @@ def cart_scores_stream(cart_lines: DataFrame, entries: DataFrame, table: CellTab
     Repeated cart lines are dropped by streaming de-duplication, each new
     cart item meets its (static) neighbour list, and the summed similarity
     per (cart, candidate) is stateful, so late lines are simply added in.
-    Each micro-batch upserts the changed candidates at its epoch.
+    Each micro-batch upserts the changed candidates, versioned by the
+    table's commits, so those of a stream begun anew replace older ones.
     """
     scores = (
         cart_lines.select("cart_id", "item_id")
@@ -43,10 +44,10 @@ def cart_scores_stream(cart_lines: DataFrame, entries: DataFrame, table: CellTab
     )
 
     def write(batch: DataFrame, tag: str) -> None:
-        epoch = int(tag.rsplit(":", 1)[1])
-        table.append(batch.withColumn("version", F.lit(epoch).cast("long")), source=tag)
+        version = F.lit(table.next_commit()).cast("long")
+        table.append(batch.withColumn("version", version), source=tag)
 
-    sink = once_per_epoch(table, f"{name}@{checkpoint}", write)
+    sink = once_per_epoch(table, name, write)
     writer = scores.writeStream.outputMode("update").foreachBatch(sink).option(
         "checkpointLocation", checkpoint
     ).queryName(name)

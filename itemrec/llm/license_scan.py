@@ -4,7 +4,8 @@ Every pair of neighbouring words of every text is joined to the places where
 license templates have the same pair. Pairs of one quotation lie on one
 diagonal: place in the text less place in the template. Votes are summed by
 diagonal; near diagonals are merged, which bridges added and missing words;
-and a merged span counts if it covers enough of the template.
+and a merged span counts if it covers enough of the template in its order and
+is not much longer. Of notices that begin at one word the best match counts.
 """
 
 from __future__ import annotations
@@ -35,10 +36,24 @@ NOTICES = {
     "mpl": "subject to the terms of the mozilla public license",
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
+#: Licenses that go on where the plain attribution license ends, in both spellings.
+ATTRIBUTION = [
+    (f"cc-by-{code}", f"{NOTICES['cc-by']} {terms}")
+    for code, written in {
+        "nc": ["noncommercial", "non commercial"],
+        "nc-nd": ["noncommercial noderivatives", "non commercial no derivatives"],
+        "nc-sa": ["noncommercial sharealike", "non commercial share alike"],
+        "nd": ["noderivatives", "no derivatives"],
+        "sa": ["sharealike", "share alike"],
+    }.items()
+    for terms in written
+]
 #: Pairs of these alone are everywhere and say nothing.
 COMMON_WORDS = "a and any are for in is it of or that the this to use with you".split()
 #: Words that may be added or missing between parts of a notice, and the share of its pairs that must be found.
 DRIFT, COVERAGE = 3, 0.8
+#: Words of a quoted notice for each word of the template, at most.
+STRETCH = 1.5
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -51,14 +66,14 @@ def template_pairs(spark: SparkSession) -> DataFrame:
     """Rows (pair, template, at): where each template has which word pair.
     A row with a null template answers the mark at the end of each text."""
     rows = []
-    for exact, templates in ((True, PHRASES), (False, NOTICES)):
-        for label, text in templates.items():
+    for exact, templates in ((True, PHRASES.items()), (False, [*NOTICES.items(), *ATTRIBUTION])):
+        for number, (label, text) in enumerate(templates):
             words = text.split()
             pairs = [i for i in range(len(words) - 1) if exact or not {words[i], words[i + 1]} <= set(COMMON_WORDS)]
-            template = F.struct(F.lit(label).alias("label"), F.lit(exact).alias("exact"), F.lit(len(pairs)).alias("pairs"))
+            template = F.struct(F.lit(label).alias("label"), F.lit(exact).alias("exact"), F.lit(len(pairs)).alias("pairs"), F.lit(len(words)).alias("words"), F.lit(number).alias("number"))
             rows += [F.struct(_pair_hash(F.lit(words[i]), F.lit(words[i + 1])).alias("pair"), template.alias("template"), F.lit(i).alias("at")) for i in pairs]
     empty = F.lit(None)
-    end = F.struct(F.lit(0).cast("long").alias("pair"), empty.cast("struct<label:string,exact:boolean,pairs:int>").alias("template"), F.lit(0).alias("at"))
+    end = F.struct(F.lit(0).cast("long").alias("pair"), empty.cast("struct<label:string,exact:boolean,pairs:int,words:int,number:int>").alias("template"), F.lit(0).alias("at"))
     return spark.range(1).select(F.inline(F.array(end, *rows)))
 
 
@@ -89,13 +104,21 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > DRIFT, F.lit(True))
+    covered = F.transform("covered", lambda at: F.struct(at.alias("at"), (at + F.col("diagonal")).alias("place")))
+    quoted = F.filter("quoted", lambda q, i: F.coalesce(F.get("quoted", i - 1)["place"] < q["place"], F.lit(True)))
+    length = F.array_max(F.transform("quoted", lambda q: q["place"])) - F.array_min(F.transform("quoted", lambda q: q["place"])) + 2
+    best = Window.partitionBy("doc_id", "start").orderBy(F.desc("n_found"), F.desc("share"), "template.number")
     notices = (
         votes.where("not template.exact")
         .withColumn("apart", apart.cast("int"))
         .withColumn("span", F.sum("apart").over(in_order))
         .groupBy("doc_id", "template", "span")
-        .agg((F.size(F.array_distinct(F.flatten(F.collect_list("covered")))) / F.first("template.pairs")).alias("share"))
-        .where(F.col("share") >= COVERAGE)
+        .agg(F.array_sort(F.flatten(F.collect_list(covered))).alias("quoted"), F.min("diagonal").alias("start"))
+        .withColumn("n_found", F.size(F.array_distinct(F.transform(quoted, lambda q: q["at"]))))
+        .withColumn("share", F.col("n_found") / F.col("template.pairs"))
+        .where((F.col("share") >= COVERAGE) & (length <= STRETCH * F.col("template.words")))
+        .withColumn("rank", F.row_number().over(best))
+        .where("rank = 1")
         .select("doc_id", "template.label", F.lit(None).cast("int").alias("start"), "share")
     )
 

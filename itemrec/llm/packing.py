@@ -15,6 +15,7 @@ from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,8 +30,10 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Pieces packed together. Each group wastes less than one sequence more than the whole would.
 GROUP_PIECES = 1 << 16
-#: Fillings tried for one sequence, and sequences opened in a search, as a multiple of those needed.
-FILLINGS, SEARCH_FACTOR = 6, 4
+#: Fillings of a sequence that are put in order of waste before they are tried.
+FILLINGS = 6
+#: Fillings tried in all, besides a multiple of the sequences needed.
+SEARCH_STEPS, SEARCH_FACTOR = 20_000, 4
 #: Distinct words whose ids a Python worker keeps.
 CACHED_WORDS = 1_000_000
 
@@ -161,68 +164,86 @@ class Stock:
                 insort(self.sizes, length)
             self.counts[length] += 1
 
-    def largest_within(self, room: int) -> int:
-        at = bisect_right(self.sizes, room)
-        return self.sizes[at - 1] if at else 0
-
-
-def undominated_fillings(stock: Stock, room: int, limit: int = FILLINGS) -> list[list[int]]:
-    """Sets of lengths that fit the room together, from the least waste on.
-
-    Each set starts with another length and is completed by the largest
-    lengths that still fit, so none of its members could give way to a
-    larger one that is left: such a set would dominate it."""
-    found = []
-    start = bisect_right(stock.sizes, room) - 1
-    for at in range(start, max(-1, start - 4 * limit), -1):
-        filling, left = [stock.sizes[at]], room - stock.sizes[at]
-        stock.take(filling[:1])
-        while left and (length := stock.largest_within(left)):
-            stock.take([length])
-            filling.append(length)
-            left -= length
-        stock.give_back(filling)
-        found.append((left, len(filling), filling))
-        if not left:
-            break
-    return [filling for _, _, filling in sorted(found)[:limit]] or [[]]
-
-
-def bin_completion(lengths: list[int], capacity: int) -> list[list[int]]:
-    """Bins of lengths, as few as the bounded search finds."""
+    def has_within(self, low: int, high: int, used: dict[int, int]) -> bool:
+        """Whether a length above ``low`` and up to ``high`` is left besides those ``used``."""
+        at = bisect_right(self.sizes, high) - 1
+        while at >= 0 and self.sizes[at] > low:
+            if self.counts[self.sizes[at]] > used.get(self.sizes[at], 0):
+                return True
+            at -= 1
+        return False
+
+
+def undominated_fillings(stock: Stock, capacity: int) -> Iterator[list[int] | None]:
+    """Sets of lengths for the bin of the largest one left, one after another,
+    beginning with the largest lengths that fit.
+
+    A set is left out if another length still fits, or fits in place of a
+    smaller member: a packing that uses the fuller set is no worse. None
+    stands for a set left out, so that a caller can bound the search."""
+    largest = stock.sizes[-1]
+    used = {largest: 1}
+
+    def fill(room: int, below: int) -> Iterator[list[int] | None]:
+        full = True
+        for at in range(min(below, bisect_right(stock.sizes, room)) - 1, -1, -1):
+            length = stock.sizes[at]
+            before = used.get(length, 0)
+            for times in range(min(stock.counts[length] - before, room // length), 0, -1):
+                full = False
+                used[length] = before + times
+                yield from fill(room - times * length, at)
+            used[length] = before
+        if full:
+            members = [length for length, times in used.items() if times]
+            dominated = stock.has_within(0, room, used) or any(stock.has_within(length, length + room, used) for length in members)
+            yield None if dominated else [length for length in members for _ in range(used[length])]
+
+    yield from fill(capacity - largest, len(stock.sizes))
+
+
+def _fullest_first(fillings: Iterator[list[int] | None]) -> Iterator[list[int] | None]:
+    """The same fillings, the first few of them from the least waste on."""
+    yield from sorted(islice(fillings, FILLINGS), key=lambda filling: -sum(filling or [0]))
+    yield from fillings
+
+
+def bin_completion(lengths: list[int], capacity: int, steps: int | None = None) -> list[list[int]]:
+    """Bins of lengths, as few as the search finds.
+
+    Best-fit gives the first packing. Each bin then takes the largest length
+    left and one of the undominated fillings around it, and a branch ends
+    when its waste rules out a packing with fewer bins than the best one. A
+    search that ends by itself has found the fewest; one that takes more than
+    ``steps`` fillings returns the best packing so far."""
     best = best_fit(lengths, capacity)
     total = sum(lengths)
     fewest = math.ceil(total / capacity)
+    if len(best) == fewest:
+        return best
+    left = SEARCH_STEPS + SEARCH_FACTOR * len(best) if steps is None else steps
     stock, bins, waste = Stock(lengths), [], 0
-    choices: list[list[list[int]]] = []
-    opened = 0
-    while len(best) > fewest and opened < SEARCH_FACTOR * len(best) + 1000:
-        spare = (len(best) - 1) * capacity - total
-        if stock.sizes and waste <= spare:
-            largest = stock.sizes[-1]
-            stock.take([largest])
-            choices.append([[largest, *f] for f in reversed(undominated_fillings(stock, capacity - largest))])
-            stock.give_back([largest])
-        else:
+    choices = [_fullest_first(undominated_fillings(stock, capacity))]
+    while choices and left and len(best) > fewest:
+        filling = next(choices[-1], False)
+        if filling is None:
+            left -= 1
+            continue
+        if filling:
+            left -= 1
+            stock.take(filling)
+            bins.append(filling)
+            waste += capacity - sum(filling)
+            if stock.sizes and len(bins) + 1 < len(best) and waste <= (len(best) - 1) * capacity - total:
+                choices.append(_fullest_first(undominated_fillings(stock, capacity)))
+                continue
             if not stock.sizes and len(bins) < len(best):
-                best = [list(b) for b in bins]
-            while choices and not choices[-1]:
-                choices.pop()
-                if bins:
-                    stock.give_back(bins[-1])
-                    waste -= capacity - sum(bins.pop())
-            if not choices:
-                break
-            if len(bins) == len(choices):
-                stock.give_back(bins[-1])
-                waste -= capacity - sum(bins.pop())
-        filling = choices[-1].pop()
-        stock.take(filling)
-        bins.append(filling)
-        waste += capacity - sum(filling)
-        opened += 1
-        if not stock.sizes and len(bins) < len(best):
-            best = [list(b) for b in bins]
+                best = list(bins)
+        else:
+            choices.pop()
+        if bins:
+            stock.give_back(bins[-1])
+            waste -= capacity - sum(bins.pop())
     return best
 
 

@@ -118,16 +118,21 @@ def order_rules(docs: DataFrame, rules: dict[str, str] = RULES, sample_documents
 
 
 def passing_documents(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text, ...) that break no rule, with their
-    columns. Each rule sees only what the cheaper ones before it left."""
+    """The rows of ``docs`` (text, ...) that break no rule, with all their
+    columns, whatever their names. Each rule sees only what the cheaper ones
+    before it left. A null or empty text has no words and is dropped by the
+    base rules; repeated rows are judged alike."""
     columns = docs.columns
+    # Names of their own keep the given columns apart from the measures.
+    docs = docs.toDF(*(name if name == "text" else f"_given_{i}" for i, name in enumerate(columns)))
+    given = docs.columns
     for name in order_rules(docs, rules):
         # Spark would write the measures out inside a filter that it can push
         # below them, and count words again for every word. It moves no filter
         # past a row number that the filter uses.
         measured = measure_documents(docs, _measures_of(rules[name])).withColumn("_row", F.monotonically_increasing_id())
-        docs = measured.where((F.col("_row") >= 0) & ~F.coalesce(F.expr(rules[name]), F.lit(False))).select(*columns)
-    return docs
+        docs = measured.where((F.col("_row") >= 0) & ~F.coalesce(F.expr(rules[name]), F.lit(False))).select(*given)
+    return docs.toDF(*columns)
 
 
 def judge_documents(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:

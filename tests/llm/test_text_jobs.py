@@ -85,6 +85,8 @@ def test_cascade_keeps_what_the_verdict_keeps(spark, odd_texts):
     docs = docs_of(spark, odd_texts)
     want = {row["doc_id"] for row in quality_rules.judge_documents(docs).where("kept").collect()}
     passed = quality_rules.passing_documents(docs)
+    own = quality_rules.passing_documents(docs.selectExpr("doc_id", "text", "-5 as n_words", "'r' as _row", "'w' as _words"))
+    assert {tuple(row)[2:] for row in own.collect()} == {(-5, "r", "w")}
     assert passed.columns == docs.columns
     assert {row["doc_id"] for row in passed.collect()} == want != set()
 
@@ -97,12 +99,16 @@ def test_licenses_and_inexact_notices(spark):
         (3, "mit licenses, general public license"),
         (4, None),
         (4, None),
+        (5, "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives licence"),
+        (6, "public license, general public, affero general, gnu affero"),
+        (7, "Licensed under a Creative Commons Attribution 4.0 licence"),
     ]
     got = [tuple(row) for row in license_scan.scan_licenses(docs_of(spark, texts)).orderBy("doc_id").collect()]
     assert got[0][:7] == (1, 12, 3, 3, 10, "apache,mit", "apache,mit")
     assert got[1][:7] == (2, len(notice) + 2, 0, None, None, "", "mit") and 0.8 <= got[1][7] < 1
     assert got[2] == (3, 5, 0, None, None, "", "", 0.0)
     assert got[3] == got[4] == (4, 0, 0, None, None, "", "", 0.0)
+    assert [row[6] for row in got[5:]] == ["cc-by-nc-nd", "", "cc-by"]
 
 
 @pytest.mark.parametrize("job,label", [(quality_model.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])

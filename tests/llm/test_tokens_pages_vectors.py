@@ -1,11 +1,13 @@
 """Tokens, packing, pages, preferences and vectors, on rows made up for the tests."""
 
+import hashlib
 import math
 import os
 import random
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -25,6 +27,19 @@ def test_byte_tokens_round_trip_whole_texts(spark):
         assert rows[i]["ids"] == whole.encode_ordinary(text or "")
 
 
+def test_token_digests_of_long_white_space(spark):
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    # The last text is more than the split pattern can search in one piece.
+    texts = [None, "", "a" + " " * 200_000 + "b c", " \n" * 50_000, "x\n" * 60_000 + " y", "a" + " " * 2_000_000 + "b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = byte_bpe.load_encoding(rank_file)
+    for row in byte_bpe.digest_tokens(docs, rank_file).collect():
+        text = texts[row["doc_id"]] or ""
+        assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+        ids = whole.encode_ordinary(text) if len(text) < 1_000_000 else [*whole.encode_ordinary("a"), *[220] * 1_999_999, *whole.encode_ordinary(" b")]
+        assert row["n_tokens"] == len(ids) and row["ids_sha256"] == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+
+
 def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
@@ -43,6 +58,34 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark):
     assert max(ends.values()) <= 4096
 
 
+def fewest_bins(lengths, capacity):
+    best = len(lengths)
+
+    def place(at, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(lengths):
+            best = len(rooms)
+            return
+        for i, room in enumerate(rooms):
+            if room >= lengths[at]:
+                place(at + 1, rooms[:i] + [room - lengths[at]] + rooms[i + 1 :])
+        place(at + 1, [*rooms, capacity - lengths[at]])
+
+    place(0, [])
+    return best
+
+
+def test_small_stocks_are_packed_into_the_fewest_bins():
+    rng = random.Random(4)
+    for _ in range(300):
+        lengths = sorted((rng.randrange(1, 70) for _ in range(rng.randrange(0, 9))), reverse=True)
+        assert len(packing.bin_completion(lengths, 100)) == fewest_bins(lengths, 100)
+    assert len(packing.bin_completion([14, 13, 53, 23, 11, 26, 14, 44], 100)) == 2
+    assert [10, 4, 3, 3] in packing.undominated_fillings(packing.Stock([10, 5, 4, 3, 3]), 20)
+
+
 def test_bins_are_full_and_few():
     rng = random.Random(1)
     for _ in range(200):
@@ -72,6 +115,35 @@ def test_pages_lose_template_and_asides(spark):
     assert sorted(r["text"] for r in rows if r["page_id"] == 9) == ["Unclosed\n\n<tail", "plain < text"]
 
 
+def test_the_article_is_found_without_telling_tags_or_names():
+    prose = "some words of the text " * 12
+    pages = [
+        f"<html><body><div><ul><li><a href='/{n}'>to page {n}</a></li></ul></div><div>Buy {n} now</div>"
+        f"<div><h1>Title {n}</h1><p>{prose}{n}</p><p>Share this page with friends</p></div><div>(c) {n}</div></body></html>"
+        for n in range(6)
+    ]
+    assert html_extraction.extract_batch(pages) == [f"Title {n}\n\n{prose}{n}" for n in range(6)]
+    # A single page has no template to compare with, but the same slot.
+    assert html_extraction.extract_batch(pages[:1]) == [f"Title 0\n\n{prose}0\n\nShare this page with friends"]
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<main><div class="elementor-widget-container">{}</div></main>',
+        '<div class="page with-sidebar">{}</div>',
+        '<div class="sidebar">{}</div>',
+        '<article><header class="entry-header">{}</header></article>',
+        '<main><div class="social-policy">{}</div></main>',
+        "<div>" * 3000 + "{}",
+    ],
+)
+def test_no_name_drops_most_of_a_page(wrapper):
+    text = "<h1>Head</h1><p>" + "text " * 50 + "</p>"
+    page = f'<body><nav>Menu</nav><div class="cookie-notice">We use cookies</div>{wrapper.format(text)}</body>'
+    assert html_extraction.extract_batch([page]) == ["Head\n\n" + ("text " * 50).strip()]
+
+
 def test_a_long_notice_on_all_pages_is_template():
     notice = "All texts on this site are given as they are, without a promise that they are right or fit for any use. " * 3
     article = "Report {n} tells what the people of town {n} did in the year {n}."

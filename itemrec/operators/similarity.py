@@ -253,6 +253,22 @@ def pack_model(neighbors: DataFrame) -> DataFrame:
     )
 
 
+def cart_similarities(carts: DataFrame, stage: Stage, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """(item_id, neighbor_id, similarity) for every two items that share a cart,
+    in both directions: the carts with both over the geometric mean of the
+    carts with each. ``carts`` has distinct (cart_id, item_id) rows; large
+    carts are split into blocks like heavy users."""
+    carts = stage(carts.select(F.col("cart_id").alias("user_id"), "item_id"), "carts")
+    sizes = stage(carts.groupBy("user_id").agg(F.count("*").alias("n_ratings")), "cart-sizes")
+    uses = stage(carts.groupBy("item_id").agg(F.count("*").alias("uses")), "cart-uses")
+    rows = stage(carts.join(sizes, "user_id").join(uses, "item_id"), "cart-inputs")
+    pairs = co_rating_rows(rows, ["uses"], block_rows).groupBy("item_a", "item_b").agg(
+        F.count("*").alias("both"), F.max("uses_a").alias("uses_a"), F.max("uses_b").alias("uses_b")
+    )
+    similarity = round9(F.col("both") / F.sqrt(F.col("uses_a") * F.col("uses_b")))
+    return positive_similarities(mirror_pairs(pairs.select("item_a", "item_b", similarity.alias("similarity"))))
+
+
 def positive_half(
     ratings: DataFrame,
     block_rows: int = DEFAULT_BLOCK_ROWS,

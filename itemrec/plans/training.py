@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from itemrec import schemas
 from itemrec.functions import epoch_millis
 from itemrec.operators import similarity as sim
+from itemrec.operators.factors import learn_factors, predict_by_factors
 from itemrec.operators.model import model_entries
 from itemrec.operators.recommend import cart_items, recommend
 from itemrec.operators.scoring import predict, rated_neighbors, top_k_rated_neighbors, weighted_scores
 from itemrec.operators.versions import compact_ratings, current_model, current_ratings
 from itemrec.plans import common
-from itemrec.plans.importing import import_rating_lines, ratings_import_table
+from itemrec.plans.importing import import_rating_lines, import_ratings, import_titles, ratings_import_table
+from itemrec.plans.serving import recommend_for_carts
 from itemrec.schemas import MODEL_SIZE, PREDICTION_NEIGHBORS
 from itemrec.session import new_work_dir
 from itemrec.sources.cells import CellTable
@@ -252,13 +254,25 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str, cutoff: int = HOLDO
     return holdout_error(train, test, lists, PREDICTION_NEIGHBORS)
 
 
+def predict_from_factors(spark: SparkSession, tables_dir: str, cutoff: int = HOLDOUT_CUTOFF) -> DataFrame:
+    """(user_id, item_id, rating, prediction): factors of users and movies
+    learned from the ratings written before ``cutoff`` predict those written
+    after it, to judge the neighbour model against the usual alternative.
+    The factors stay in stored tables."""
+    cells = read_table(spark, tables_dir, "rating_cells")
+    train = current_ratings(cells.where(F.col("version") < F.lit(cutoff))).select("user_id", "item_id", "rating")
+    users, items = learn_factors(common.stage(spark, train, "factor-ratings"), common.stager(spark))
+    test = current_ratings(cells).where(F.col("version") >= F.lit(cutoff)).select("user_id", "item_id", "rating")
+    return predict_by_factors(test, users, items)
+
+
 def train_and_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a fresh model and predict every requested rating with it."""
     ratings = common.stage(spark, common.ratings(spark, tables_dir), "ratings")
     lists = sim.train_neighbor_lists(ratings, stage=common.stager(spark))
     table = store_model(spark, lists, common.now_millis(), mode="overwrite")
     return predict(read_table(spark, tables_dir, "score_requests"), model_entries(table.read()),
-                   ratings, common.titles(spark, tables_dir))
+                   ratings, common.titles(spark, tables_dir), stage=common.stager(spark))
 
 
 def train_and_recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,7 +280,34 @@ def train_and_recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
     lists = sim.train_neighbor_lists(common.ratings(spark, tables_dir), stage=common.stager(spark))
     table = store_model(spark, lists, common.now_millis(), mode="overwrite")
     carts = cart_items(read_table(spark, tables_dir, "cart_lines"))
-    return recommend(carts, model_entries(table.read()), common.titles(spark, tables_dir))
+    return recommend(carts, model_entries(table.read()), common.stage(spark, common.titles(spark, tables_dir), "titles"))
+
+
+def train_model_from_carts(spark: SparkSession, tables_dir: str, model_size: int = MODEL_SIZE,
+                           model_table: str | None = None) -> DataFrame:
+    """Train neighbour lists from what lies in the same cart, whatever the
+    ratings, and write them to a model table of their own, which the cart
+    recommender can read (``recommend_for_carts(model_table=...)``)."""
+    carts = cart_items(read_table(spark, tables_dir, "cart_lines"))
+    lists = sim.pack_model(sim.top_m_neighbors(sim.cart_similarities(carts, common.stager(spark)), model_size))
+    table = CellTable(spark, model_table or new_work_dir(spark, "cart-model"), schemas.MODEL_CELLS)
+    store_model(spark, lists, common.now_millis(), table, "overwrite")
+    return current_model(table.read()).select("item_id", "top_items")
+
+
+def rebuild_from_files(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Build the ratings, titles and model tables from the delivered files
+    alone and recommend movies for every cart from them.
+
+    The tables lie in ``ratings``, ``titles`` and ``model`` below ``output``
+    and stay for later runs; each import reports the files it rejected beside
+    its table."""
+    output = output or new_work_dir(spark, "rebuilt")
+    ratings, titles, model = (f"{output}/{name}" for name in ("ratings", "titles", "model"))
+    import_ratings(spark, tables_dir, ratings)
+    import_titles(spark, tables_dir, titles)
+    train_model(spark, tables_dir, ratings_table=ratings, model_table=model)
+    return recommend_for_carts(spark, tables_dir, model_table=model, titles_table=titles)
 
 
 def compact_rating_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,14 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itemrec.llm.joins import sent
 from itemrec.llm.labels import is_held_out, known_labels, training_labels
 from itemrec.llm.text_arrays import find_words, hash_words, sum_rows, text_blocks
+from itemrec.session import stage
 
 #: Documents of each class, out of a fifth of all, by which the two measures are weighed.
 CLASS_DOCUMENTS = 5000
 #: Words of a passage, and the log-likelihood ratio from which on a word counts there.
 PASSAGE_WORDS, EVIDENCE = 32, 5.0
 GRAM_BYTES = 7
+#: Distinct grams that a task holds before it hands on their counts.
+HELD_GRAMS = 1_000_000
 THRESHOLD = 0.7
 
 _LOWER = np.arange(256, dtype=np.int64)
@@ -162,6 +166,14 @@ KINDS = ["ordinary", "toxic", "weighed_ordinary", "weighed_toxic"]
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[list[np.ndarray]] = []
+
+    def merged() -> list[np.ndarray]:
+        return _group(*(np.concatenate(column) for column in zip(*held)))
+
+    def rows(distinct: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(distinct), *(pa.array(n.astype(np.int64)) for n in counts)], names=["gram", *KINDS])
+
     for batch in batches:
         kinds = batch.column("kind").to_numpy()
         row = 0
@@ -169,12 +181,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = find_words(block, _SEPARATORS)
             _, some, word = np.unique(hash_words(block, words), return_index=True, return_inverse=True)
             grams, first = word_grams(block.data, words.starts[some], words.ends[some])
-            rows = len(block.offsets) - 1
-            kind = np.repeat(kinds[row : row + rows], np.diff(words.rows))
+            n = len(block.offsets) - 1
+            kind = np.repeat(kinds[row : row + n], np.diff(words.rows))
             times = np.bincount(word * 5 + kind, minlength=5 * len(some)).reshape(-1, 5)
-            distinct, *counts = _group(grams, *np.repeat(times[:, 1:], np.diff(first), axis=0).T)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct), *(pa.array(n.astype(np.int64)) for n in counts)], names=["gram", *KINDS])
-            row += rows
+            held.append(_group(grams, *np.repeat(times[:, 1:], np.diff(first), axis=0).T))
+            row += n
+            if sum(len(part[0]) for part in held) > 2 * HELD_GRAMS:
+                held = [merged()]
+                if len(held[0][0]) > HELD_GRAMS:
+                    yield rows(*held.pop())
+    if held:
+        yield rows(*merged())
 
 
 def count_grams(texts: DataFrame, known: DataFrame, weighed: DataFrame) -> pa.Table:
@@ -184,11 +201,9 @@ def count_grams(texts: DataFrame, known: DataFrame, weighed: DataFrame) -> pa.Ta
     kinds = known.join(F.broadcast(weighed.select("doc_id", F.lit(2).alias("more"))), "doc_id", "left").select(
         "doc_id", (1 + F.col("label") + F.coalesce("more", F.lit(0))).alias("kind")
     )
-    # Only documents that can have a label need to meet the labels.
-    unlabelled = F.coalesce(is_held_out(F.col("doc_id")), F.lit(True))
-    rest = texts.where(unlabelled).select("text", F.lit(0).alias("kind"))
-    labelled = texts.where(~unlabelled).join(kinds, "doc_id", "left").select("text", F.coalesce("kind", F.lit(0)).alias("kind"))
-    grams = rest.union(labelled).mapInArrow(_count_grams, ", ".join(["gram long", *(f"{kind} long" for kind in KINDS)]))
+    kinds = sent(stage(texts.sparkSession, kinds, "kinds"))
+    labelled = texts.join(kinds, "doc_id", "left").select("text", F.coalesce("kind", F.lit(0)).alias("kind"))
+    grams = labelled.mapInArrow(_count_grams, ", ".join(["gram long", *(f"{kind} long" for kind in KINDS)]))
     return grams.groupBy("gram").agg(*(F.sum(kind).alias(kind) for kind in KINDS)).toArrow().sort_by("gram")
 
 

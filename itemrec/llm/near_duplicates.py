@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from itemrec.llm.joins import sent
 from itemrec.llm.text_arrays import find_words, hash_words, mix, sum_rows, text_blocks
 from itemrec.session import stage
 
@@ -185,14 +186,21 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         edges = stage(spark, narrow.where("a <> b").distinct(), "edges")
 
 
-def _confirmed_links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full sets are similar enough."""
-    sketch = classes.select("node", "n_shingles", "registers")
-    left = sketch.toDF("a", "n_a", "registers_a")
-    right = sketch.toDF("b", "n_b", "registers_b")
-    likely = pairs.join(left, "a").join(right, "b").mapInArrow(_likely_batches(min_percent / 100 - ESTIMATE_SLACK), "a long, b long")
-    full = likely.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-    return full.select("a", "b", "text_a", "text_b").mapInArrow(_linked_batches(min_percent, shingle_words), "a long, b long")
+def _confirmed_links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full sets are similar enough. Sketches
+    and texts are shuffled only where a pair needs them."""
+    spark = pairs.sparkSession
+
+    def joined(pairs: DataFrame, wide: DataFrame) -> DataFrame:
+        """The pairs with the columns of ``wide`` for b, and then for a."""
+        names = wide.columns[1:]
+        wanted = stage(spark, pairs.select("a").distinct(), "pivots")
+        left = wide.toDF("a", *(f"{name}_a" for name in names)).join(sent(wanted), "a", "left_semi")
+        return wide.toDF("b", *(f"{name}_b" for name in names)).join(sent(pairs), "b").join(left, "a")
+
+    likely = joined(stage(spark, pairs, "pairs"), sketches).select("a", "b", "n_a", "registers_a", "n_b", "registers_b")
+    likely = stage(spark, likely.mapInArrow(_likely_batches(min_percent / 100 - ESTIMATE_SLACK), "a long, b long"), "likely")
+    return joined(likely, texts).select("a", "b", "text_a", "text_b").mapInArrow(_linked_batches(min_percent, shingle_words), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, min_percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -221,8 +229,10 @@ def near_duplicates(docs: DataFrame, min_percent: int = 80, shingle_words: int =
     shared = stage(spark, placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "buckets")
     order = Window.partitionBy("bucket").orderBy("node", "n_shingles")
     members = stage(spark, placed.join(shared, "bucket").withColumn("place", F.row_number().over(order)), "members")
-    met = members.select(F.col("node").alias("doc_id")).distinct()
+    met = sent(stage(spark, members.select(F.col("node").alias("doc_id")).distinct(), "met"))
     texts = stage(spark, docs.join(met, "doc_id"), "texts")
+    met_sketches = classes.join(met.withColumnRenamed("doc_id", "node"), "node").select("node", F.col("n_shingles").alias("n"), "registers")
+    met_sketches = stage(spark, met_sketches, "met-sketches")
 
     open_members = members.withColumn("component", F.col("node"))
     links, components = None, None
@@ -238,7 +248,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = 80, shingle_words: int =
             .select("a", F.col("node").alias("b"))
             .distinct()
         )
-        found = _confirmed_links(pairs, classes, texts, min_percent, shingle_words)
+        found = _confirmed_links(pairs, met_sketches, texts, min_percent, shingle_words)
         # Earlier components are stars, so their links stand for all that were found before.
         links = found if components is None else found.union(components.select("node", "component"))
         components = connected_components(spark, links)

@@ -28,8 +28,11 @@ def test_one_line_end_closes_a_file_and_a_second_is_an_empty_line(spark, tmp_pat
 def test_streams_with_other_checkpoints_both_write(spark, tmp_path):
     table = CellTable(spark, str(tmp_path / "t"), schemas.IMPORTED_RATINGS)
     row = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema])
-    for checkpoint in ("a", "b", "a"):
-        once_per_epoch(table, f"import@{checkpoint}", lambda batch, tag: table.append(batch, source=tag))(row, 0)
+    # Spark sets this property for each batch; the id belongs to the checkpoint.
+    for query_id in ("a", "b", "a"):
+        spark.sparkContext.setLocalProperty("sql.streaming.queryId", query_id)
+        once_per_epoch(table, "import", lambda batch, tag: table.append(batch, source=tag))(row, 0)
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
     assert table.read().count() == 2
 
 

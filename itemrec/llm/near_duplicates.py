@@ -8,8 +8,10 @@ truncated to a power of 1.001; sketches of parts merge by taking the larger
 register. Classes that agree on a band of five registers meet in a bucket.
 In a bucket, members are compared with a few pivots at a time and only while
 they are in different components, so a large group of copies costs a number
-of comparisons in proportion to its size, and no bucket is cut short. A
-comparison first estimates the similarity from both sketches by likelihood
+of comparisons in proportion to its size, and no bucket is cut short. After
+the first pivots, members that are still apart meet by their rarest shingles
+instead, which similar sets must share; that rules out most pairs just under
+the threshold without comparing them. A comparison first estimates the similarity from both sketches by likelihood
 and then counts the shared shingles of the full texts.
 """
 
@@ -203,6 +205,51 @@ def _confirmed_links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, mi
     return joined(likely, texts).select("a", "b", "text_a", "text_b").mapInArrow(_linked_batches(min_percent, shingle_words), "a long, b long")
 
 
+def _shingle_rows(shingle_words: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for first in range(0, len(ids), 512):
+                sets = list(shingle_sets(batch.column(1).slice(first, 512), shingle_words))
+                sizes = np.array([len(s) for s in sets])
+                names = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+                columns = [np.repeat(ids[first : first + 512], sizes), np.repeat(sizes, sizes), np.repeat(names, sizes), np.concatenate(sets).view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["node", "n_shingles", "text_set", "bucket"])
+
+    return rows
+
+
+def rare_shingle_members(texts: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
+    """Rows (bucket, node, n_shingles, room, place): the rarest shingles of
+    each of the ``texts`` (doc_id, text), as buckets where similar texts meet.
+
+    All texts order their shingles alike, by the number of texts that have
+    them. From the first shingle on that two sets share, at most ``room`` of
+    each are left to share, so shingles whose room is too small for the
+    threshold are no buckets. Every similar pair meets in its first one."""
+    sets = texts.mapInArrow(_shingle_rows(shingle_words), "node long, n_shingles long, text_set long, bucket long").distinct()
+    sets = stage(texts.sparkSession, sets, "shingles")
+    shared = sets.groupBy("bucket").agg(F.count("*").alias("n_texts")).where("n_texts > 1")
+    one_text = Window.partitionBy("node", "text_set")
+    # Shingles that no other text has are rarer than all of these, so the room is what is left of these.
+    room = F.row_number().over(one_text.orderBy(F.desc("n_texts"), F.desc("bucket")))
+    rare = sets.join(shared, "bucket").withColumn("room", room).where(100 * F.col("room") >= min_percent * F.col("n_shingles"))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("node", "text_set"))
+    return rare.select("bucket", "node", "n_shingles", F.col("room").cast("long").alias("room"), place.alias("place"))
+
+
+def _still_apart(members: DataFrame, components: DataFrame, done: int) -> DataFrame:
+    """The members after the first ``done`` pivots, with their component, of
+    buckets where more than one component is left."""
+    current = (
+        members.where(F.col("place") > done)
+        .join(components, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    split = current.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
+    return stage(members.sparkSession, current.join(split, "bucket"), "open")
+
+
 def near_duplicates(docs: DataFrame, min_percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``min_percent``
     hundredths or more between their sets of shingles of ``shingle_words``.
@@ -228,38 +275,38 @@ def near_duplicates(docs: DataFrame, min_percent: int = 80, shingle_words: int =
     placed = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = stage(spark, placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "buckets")
     order = Window.partitionBy("bucket").orderBy("node", "n_shingles")
-    members = stage(spark, placed.join(shared, "bucket").withColumn("place", F.row_number().over(order)), "members")
+    members = placed.join(shared, "bucket").withColumn("room", F.col("n_shingles")).withColumn("place", F.row_number().over(order))
+    members = stage(spark, members, "members")
     met = sent(stage(spark, members.select(F.col("node").alias("doc_id")).distinct(), "met"))
     texts = stage(spark, docs.join(met, "doc_id"), "texts")
     met_sketches = classes.join(met.withColumnRenamed("doc_id", "node"), "node").select("node", F.col("n_shingles").alias("n"), "registers")
     met_sketches = stage(spark, met_sketches, "met-sketches")
 
     open_members = members.withColumn("component", F.col("node"))
-    links, components = None, None
+    components = None
     done, until = 0, 1
     while True:
         pivots = open_members.where((F.col("place") > done) & (F.col("place") <= until)).select(
-            "bucket", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("place").alias("place_a"), F.col("component").alias("component_a")
+            "bucket", *(F.col(name).alias(f"{name}_a") for name in ("node", "n_shingles", "room", "place", "component"))
         )
-        near_size = 100 * F.least("n_a", "n_shingles") >= min_percent * F.greatest("n_a", "n_shingles")
+        can_link = (100 + min_percent) * F.least("room", "room_a") >= min_percent * (F.col("n_shingles") + F.col("n_shingles_a"))
         pairs = (
             open_members.join(pivots, "bucket")
-            .where((F.col("place") > F.col("place_a")) & (F.col("component") != F.col("component_a")) & near_size)
-            .select("a", F.col("node").alias("b"))
+            .where((F.col("place") > F.col("place_a")) & (F.col("component") != F.col("component_a")) & can_link)
+            .select(F.col("node_a").alias("a"), F.col("node").alias("b"))
             .distinct()
         )
         found = _confirmed_links(pairs, met_sketches, texts, min_percent, shingle_words)
         # Earlier components are stars, so their links stand for all that were found before.
         links = found if components is None else found.union(components.select("node", "component"))
         components = connected_components(spark, links)
-        done, until = until, until * PIVOT_GROWTH
-        current = (
-            members.where(F.col("place") > done)
-            .join(components, "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
-        )
-        split = current.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
-        open_members = stage(spark, current.join(split, "bucket"), "open")
+        first, done, until = done == 0 and until == 1, until, until * PIVOT_GROWTH
+        open_members = _still_apart(members, components, done)
+        if first and not open_members.isEmpty():
+            apart = stage(spark, open_members.select(F.col("node").alias("doc_id")).distinct(), "apart")
+            members = stage(spark, rare_shingle_members(texts.join(sent(apart), "doc_id"), min_percent, shingle_words), "members")
+            done, until = 0, PIVOT_GROWTH
+            open_members = _still_apart(members, components, done)
         if open_members.isEmpty():
             break
 

@@ -41,14 +41,21 @@ def shingles(text, n):
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
+def brute_force_groups(texts, n):
+    """The shingles of each text, and the smallest id that links reach."""
+    sets = {i: shingles(text, n) for i, text in texts}
+    links = [(a, b) for a, b in itertools.combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    group, before = {i: i for i in sets}, None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return sets, group
+
+
 @pytest.mark.parametrize("options,n", [({"shingle_words": 2}, 2), ({}, 5)])
 def test_near_duplicates_equal_brute_force(spark, odd_texts, options, n):
-    sets = {i: shingles(text, n) for i, text in odd_texts}
-    group = {i: i for i in sets}
-    for _ in sets:
-        for a, b in itertools.combinations(sets, 2):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                group[a] = group[b] = min(group[a], group[b])
+    sets, group = brute_force_groups(odd_texts, n)
     rows = near_duplicates.near_duplicates(docs_of(spark, odd_texts + [odd_texts[9], (None, "one")]), **options).collect()
     assert len(rows) == len(odd_texts) + 2
     for row in rows:
@@ -59,6 +66,23 @@ def test_near_duplicates_equal_brute_force(spark, odd_texts, options, n):
             assert row["kept"] == (row["doc_id"] == row["component_id"])
 
 
+@pytest.mark.parametrize("n,most_edits", [(2, 16), (5, 6)])
+def test_copies_around_the_threshold_equal_brute_force(spark, n, most_edits):
+    """Copies of one text with so many edits that some link only with a few others, and some with none."""
+    rng = random.Random(n)
+    words = [f"w{i}" for i in range(300)]
+    base, texts = sentence(rng, 150, words).split(), []
+    for i in range(240):
+        copy = list(base)
+        for _ in range(rng.randrange(1, most_edits)):
+            copy[rng.randrange(len(copy))] = rng.choice(words)
+        texts.append((i, " ".join(copy[: rng.randrange(135, 151)])))
+    _, group = brute_force_groups(texts, n)
+    assert 1 < len(set(group.values())) < 200
+    rows = near_duplicates.near_duplicates(docs_of(spark, texts + texts[:5]), shingle_words=n).collect()
+    assert {row["doc_id"]: row["component_id"] for row in rows} == group
+
+
 def test_one_row_of_each_group_stays(spark, odd_texts):
     docs = docs_of(spark, odd_texts + [odd_texts[9], odd_texts[3]])
     left = near_duplicates.without_near_duplicates(docs)

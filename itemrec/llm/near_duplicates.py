@@ -35,7 +35,7 @@ REGISTER_BASE, RATE, LARGEST = 1.001, 20.0, (1 << 16) - 1
 #: Estimates have a standard error of at most 0.045, so a pair this far below the threshold is none.
 ESTIMATE_SLACK = 0.2
 #: Pivots of a bucket after each round; the factor bounds both rounds and idle comparisons.
-PIVOT_GROWTH = 8
+PIVOT_GROWTH = 64
 
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 63, REGISTERS, dtype=np.uint64) * 2 + 1
 

@@ -172,20 +172,22 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     are stars. Each round is a written table, so a lost executor repeats one
     round at most."""
     edges = stage(spark, links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "edges")
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct()
-            )
-        before = state
+    while not _are_stars(edges):
         both = edges.union(edges.select("b", "a"))
         nearest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         wide = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = wide.groupBy("a").agg(F.min("b").alias("least"))
         narrow = wide.join(least, "a").selectExpr("inline(array(struct(a, least as b), struct(b as a, least as b)))")
         edges = stage(spark, narrow.where("a <> b").distinct(), "edges")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that hangs onto a smaller one (a onto b) hangs onto
+    no other and holds none itself."""
+    ends = edges.selectExpr("inline(array(struct(a as node, 1L as hangs, 0 as holds), struct(b as node, 0L as hangs, 1 as holds)))")
+    nodes = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return nodes.where("hangs > 1 or hangs = 1 and holds = 1").count() == 0
 
 
 def _confirmed_links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:

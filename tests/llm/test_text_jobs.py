@@ -83,6 +83,19 @@ def test_copies_around_the_threshold_equal_brute_force(spark, n, most_edits):
     assert {row["doc_id"]: row["component_id"] for row in rows} == group
 
 
+@pytest.mark.parametrize("n_links", [0, 1, 60, 110])
+def test_components_name_their_smallest_node(spark, n_links):
+    rng = random.Random(n_links)
+    links = [(rng.randrange(100), rng.randrange(100)) for _ in range(n_links)] + [(i, i + 1) for i in range(200, 200 + n_links)]
+    smallest = {node: node for link in links if link[0] != link[1] for node in link}
+    for _ in smallest:
+        for a, b in links:
+            if a != b:
+                smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    found = near_duplicates.connected_components(spark, spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted(smallest.items())
+
+
 def test_one_row_of_each_group_stays(spark, odd_texts):
     docs = docs_of(spark, odd_texts + [odd_texts[9], odd_texts[3]])
     left = near_duplicates.without_near_duplicates(docs)

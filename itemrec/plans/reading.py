@@ -105,6 +105,6 @@ def positive_similarities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_m_neighbors(spark: SparkSession, tables_dir: str, model_size: int = MODEL_SIZE) -> DataFrame:
     """Each movie's most similar positive neighbours as ranked rows."""
-    return sim.top_m_neighbors(sim.positive_half(common.ratings(spark, tables_dir)), model_size)
+    return sim.nearest_neighbors(common.ratings(spark, tables_dir), model_size)
 
 

@@ -29,13 +29,27 @@ def latest_cells(df: DataFrame, keys: list[str], value: str, version: str = "ver
     )
 
 
+#: Rows that one task resolves at most, on average. The keys it holds take
+#: some hundred bytes a row.
+TASK_ROWS = 1 << 19
+#: Smaller tables are dealt as the session's settings say.
+MIN_TASKS = 8
+
+
+def dealt_by(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` dealt by ``keys`` over tasks whose number follows the rows, so
+    the memory of a task stays the same however large the table is."""
+    n_tasks = -(-df.count() // TASK_ROWS)
+    return df.repartition(n_tasks, *keys) if n_tasks > MIN_TASKS else df.repartition(*keys)
+
+
 def latest_numeric_cells(df: DataFrame, keys: list[str], value: str, version: str = "version") -> DataFrame:
     """``latest_cells`` for a numeric value, as two hash aggregations over one
     shuffle: the greatest value per (key, version), then the value of the
     greatest version. Both stay on fixed-width buffers, which a max over a
     struct cannot, and both are satisfied by one hash partitioning on the
     keys, so the rows cross the network once."""
-    per_version = df.repartition(*keys).groupBy(*keys, version).agg(F.max(value).alias(value))
+    per_version = dealt_by(df, keys).groupBy(*keys, version).agg(F.max(value).alias(value))
     return per_version.groupBy(*keys).agg(
         F.max_by(value, version).alias(value), F.max(version).alias(version)
     )

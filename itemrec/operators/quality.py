@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemrec.functions import is_finite, utc_day
+from itemrec.operators.versions import dealt_by
 from itemrec.schemas import MODEL_SIZE
 
 
@@ -70,7 +71,7 @@ def rating_revisions(cells: DataFrame) -> DataFrame:
     """Cells with at least two distinct versions: how many, the first and the
     current rating (the greater rating on a version tie)."""
     usable = cells.where(is_finite("rating"))
-    per_version = usable.repartition("user_id", "item_id").groupBy(
+    per_version = dealt_by(usable, ["user_id", "item_id"]).groupBy(
         "user_id", "item_id", "version"
     ).agg(F.max("rating").alias("rating"))
     return (

@@ -92,10 +92,11 @@ def near_words(words: DataFrame) -> DataFrame:
     nodes = ["prefix_node", "suffix_node"]
     left_out = words.select("word", "n", _node_pairs(1, 1))
     parted = words.select("word", "n", _node_pairs(0, 0)).drop("run_start")
-    other = left_out.withColumnsRenamed({"word": "near", "n": "near_n"})
+    # A stored table of words looks small enough to broadcast, but each word has as many rows here as letters.
+    other = left_out.withColumnsRenamed({"word": "near", "n": "near_n"}).hint("merge")
     columns = ["word", "n", "near", "near_n"]
     replaced = left_out.join(other, nodes).where("word <> near").select(columns)
-    inserted = parted.join(other.where("run_start"), nodes).select(columns)
+    inserted = parted.join(other.where("run_start").hint("merge"), nodes).select(columns)
     deleted = inserted.select("near", "near_n", "word", "n")
     # Equal numbers are checked on the words themselves.
     return replaced.union(inserted).union(deleted).where(F.levenshtein("word", "near") == 1)

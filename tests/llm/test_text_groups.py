@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from itemrec.llm import prefix_trie, simhash, spelling_variants
+from itemrec.session import stage
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SMALL = {upper: upper + 32 for upper in range(65, 91)}
@@ -125,3 +126,10 @@ def test_empty_tables_give_no_rows(spark):
     assert simhash.simhash_groups(docs).count() == 0
     assert spelling_variants.spelling_variants(docs).count() == 0
     assert prefix_trie.prefix_trie(turns).count() == 0
+
+
+def test_nodes_of_words_are_not_broadcast(spark):
+    words = stage(spark, spark.createDataFrame([("garden", 9), ("gardn", 3)], "word string, n long"), "words")
+    near = spelling_variants.near_words(words)
+    assert "BroadcastHashJoin" not in near._jdf.queryExecution().executedPlan().toString()
+    assert {r[0] for r in near.collect()} == {"garden", "gardn"}

@@ -26,6 +26,7 @@ def table_of_ratings(spark, tmp_path):
 @pytest.mark.parametrize("job", [
     reading.centered_ratings,
     reading.item_norms,
+    reading.user_means,
 ])
 def test_jobs_deal_the_ratings_by_how_many_there_are(spark, monkeypatch, table_of_ratings, job):
     monkeypatch.setattr(versions, "TASK_ROWS", 200)

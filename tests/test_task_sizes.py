@@ -1,7 +1,7 @@
 import pytest
 
 from itemrec.operators import versions
-from itemrec.plans import reading
+from itemrec.plans import estimates, reading
 
 
 def test_tasks_that_resolve_versions_follow_the_rows(spark, monkeypatch):
@@ -27,6 +27,7 @@ def table_of_ratings(spark, tmp_path):
     reading.centered_ratings,
     reading.item_norms,
     reading.user_means,
+    estimates.approx_rating_quantiles,
 ])
 def test_jobs_deal_the_ratings_by_how_many_there_are(spark, monkeypatch, table_of_ratings, job):
     monkeypatch.setattr(versions, "TASK_ROWS", 200)

@@ -1,7 +1,7 @@
 import pytest
 
 from itemrec.operators import versions
-from itemrec.plans import estimates, reading
+from itemrec.plans import estimates, reading, reports
 
 
 def test_tasks_that_resolve_versions_follow_the_rows(spark, monkeypatch):
@@ -32,6 +32,7 @@ def table_of_ratings(spark, tmp_path):
     reading.user_profiles,
     reading.ratings_as_of,
     reading.ratings_for_users,
+    reports.item_rating_stats,
 ])
 def test_jobs_deal_the_ratings_by_how_many_there_are(spark, monkeypatch, table_of_ratings, job):
     monkeypatch.setattr(versions, "TASK_ROWS", 200)

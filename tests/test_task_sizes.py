@@ -33,6 +33,7 @@ def table_of_ratings(spark, tmp_path):
     reading.ratings_as_of,
     reading.ratings_for_users,
     reports.item_rating_stats,
+    reports.rating_histogram,
 ])
 def test_jobs_deal_the_ratings_by_how_many_there_are(spark, monkeypatch, table_of_ratings, job):
     monkeypatch.setattr(versions, "TASK_ROWS", 200)

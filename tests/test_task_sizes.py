@@ -1,7 +1,7 @@
 import pytest
 
 from itemrec.operators import versions
-from itemrec.plans import estimates, reading, reports
+from itemrec.plans import estimates, reading, reports, training
 
 
 def test_tasks_that_resolve_versions_follow_the_rows(spark, monkeypatch):
@@ -34,6 +34,7 @@ def table_of_ratings(spark, tmp_path):
     reading.ratings_for_users,
     reports.item_rating_stats,
     reports.rating_histogram,
+    training.predict_from_factors,
 ])
 def test_jobs_deal_the_ratings_by_how_many_there_are(spark, monkeypatch, table_of_ratings, job):
     monkeypatch.setattr(versions, "TASK_ROWS", 200)

@@ -35,6 +35,7 @@ def table_of_ratings(spark, tmp_path):
     reports.item_rating_stats,
     reports.rating_histogram,
     training.predict_from_factors,
+    reports.pair_fanout,
 ])
 def test_jobs_deal_the_ratings_by_how_many_there_are(spark, monkeypatch, table_of_ratings, job):
     monkeypatch.setattr(versions, "TASK_ROWS", 200)

@@ -1,7 +1,7 @@
 import pytest
 
 from itemrec.operators import versions
-from itemrec.plans import estimates, reading, reports, training
+from itemrec.plans import estimates, importing, reading, reports, training
 
 
 def test_tasks_that_resolve_versions_follow_the_rows(spark, monkeypatch):
@@ -42,3 +42,8 @@ def test_jobs_deal_the_ratings_by_how_many_there_are(spark, monkeypatch, table_o
     plan = job(spark, table_of_ratings)._jdf.queryExecution().executedPlan().toString()
     dealt = [int(line.split("), REPARTITION_BY_NUM")[0].rsplit(", ", 1)[1]) for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
     assert dealt and min(dealt) >= 10
+
+
+def test_merged_ratings_are_written_by_tasks_that_follow_the_rows(spark, monkeypatch, table_of_ratings):
+    monkeypatch.setattr(versions, "TASK_ROWS", 200)
+    assert len(importing.merge_duplicate_movies(spark, table_of_ratings).inputFiles()) >= 10

@@ -277,7 +277,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = 80, shingle_words: int =
     placed = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = stage(spark, placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "buckets")
     order = Window.partitionBy("bucket").orderBy("node", "n_shingles")
-    members = placed.join(shared, "bucket").withColumn("room", F.col("n_shingles")).withColumn("place", F.row_number().over(order))
+    members = placed.join(sent(shared), "bucket").withColumn("room", F.col("n_shingles")).withColumn("place", F.row_number().over(order))
     members = stage(spark, members, "members")
     met = sent(stage(spark, members.select(F.col("node").alias("doc_id")).distinct(), "met"))
     texts = stage(spark, docs.join(met, "doc_id"), "texts")
@@ -327,11 +327,12 @@ def without_near_duplicates(docs: DataFrame, min_percent: int = 80, shingle_word
     smallest doc_id. Of rows that repeat a doc_id and text one stays; rows
     without doc_id all stay."""
     groups = stage(docs.sparkSession, near_duplicates(docs, min_percent, shingle_words).select("doc_id", "kept"), "groups")
-    out = groups.where("not kept").select("doc_id")
-    repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    out = sent(groups.where("not kept").select("doc_id"))
+    repeated = stage(docs.sparkSession, groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
     left = docs.join(out, "doc_id", "left_anti").select(*docs.columns)
     if repeated.isEmpty():
         return left
+    repeated = sent(repeated)
     single = left.join(repeated, "doc_id", "left_anti").select(*docs.columns)
     return single.union(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns))
 

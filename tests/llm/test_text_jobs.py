@@ -104,6 +104,18 @@ def test_one_row_of_each_group_stays(spark, odd_texts):
     assert len(ids) == len(set(ids)) and {0, 1, 2, 3, 9} <= set(ids) and not {4, 10, 11} & set(ids)
 
 
+def test_texts_stay_in_place_when_copies_are_dropped(spark, odd_texts):
+    """The ids to drop are sent to the texts, however small the limit is below which Spark does so by itself."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [near_duplicates.without_near_duplicates(docs_of(spark, texts))._jdf.queryExecution().executedPlan().toString()
+                 for texts in (odd_texts, odd_texts + [odd_texts[3]])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
+
+
 def test_quality_rules_equal_brute_force(spark, odd_texts):
     got = {row["doc_id"]: row for row in quality_rules.judge_documents(docs_of(spark, odd_texts)).collect()}
     for i, text in odd_texts:

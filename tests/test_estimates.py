@@ -69,3 +69,9 @@ def test_sketch_neighbors_do_not_depend_on_the_buckets(spark, small_tables):
         sketches.lsh_neighbors(signatures, top=10, rotations=4, window=5, bucket_items=n) for n in (1 << 20, 25)
     )
     assert sorted(one.collect()) == sorted(many.collect())
+
+
+def test_signatures_send_ratings_and_not_their_wide_sums(spark):
+    rated = spark.range(500).selectExpr("id % 40 user_id", "id % 30 item_id", "id % 5 - 2.0D centered")
+    plan = sketches.simhash_signatures(rated)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
